@@ -25,7 +25,7 @@ class DataContractError(ValueError):
 
 # ------------------------------------------------------------------ generic helpers
 
-def _one_row_to_rows(row_df: DataFrame, entries: list[tuple[tuple[str, ...], Column]],
+def one_row_to_rows(row_df: DataFrame, entries: list[tuple[tuple[str, ...], Column]],
                      names: list[str], value_name: str, value_type: str = "bigint") -> DataFrame:
     """Evaluate the aggregates of ``entries`` in one pass and emit one row per entry.
 
@@ -205,7 +205,7 @@ def retail_pre_load_audit(headers: DataFrame, lines: DataFrame) -> DataFrame:
         h_entries.append((("stg_orders", "blank", c), count_if(is_blank_text(F.col(c)))))
     h_entries.append((("stg_orders", "malformed_date", "order_date"),
                       count_if(F.col("order_date").isNotNull() & ~F.col("order_date").rlike(N.DD_MM_YYYY_SHAPE))))
-    h_rows = _one_row_to_rows(headers, h_entries, AUDIT_COLUMNS, "violations")
+    h_rows = one_row_to_rows(headers, h_entries, AUDIT_COLUMNS, "violations")
     dup = (headers.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
            .agg(count_if(F.col("_n") > 1).alias("violations"))
            .select(F.lit("stg_orders").alias("table_name"), F.lit("duplicate_key").alias("check_name"),
@@ -220,7 +220,7 @@ def retail_pre_load_audit(headers: DataFrame, lines: DataFrame) -> DataFrame:
                           count_if(F.col(c).isNotNull() & ~F.col(c).rlike(N.PLAIN_DECIMAL))))
     for c in ("amount", "quantity"):
         l_entries.append((("stg_details", "non_positive", c), count_if(is_non_positive_number(F.col(c)))))
-    l_rows = _one_row_to_rows(lines, l_entries, AUDIT_COLUMNS, "violations")
+    l_rows = one_row_to_rows(lines, l_entries, AUDIT_COLUMNS, "violations")
     return h_rows.unionByName(dup).unionByName(l_rows)
 
 
@@ -239,7 +239,7 @@ def retail_constraint_violations(headers: DataFrame, lines: DataFrame, fail: boo
     """
     h_entries = [(("stg_orders", "not_null", c), count_if(F.col(c).isNull())) for c in ORDER_HEADER_TEXT]
     h_entries += [(("stg_orders", "max_length", c), count_if(F.length(c) > n)) for c, n in ORDER_LENGTHS.items()]
-    h_rows = _one_row_to_rows(headers, h_entries, CONSTRAINT_COLUMNS, "violations")
+    h_rows = one_row_to_rows(headers, h_entries, CONSTRAINT_COLUMNS, "violations")
     unique = (headers.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
               .agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("bigint")
                    .alias("violations"))
@@ -247,7 +247,7 @@ def retail_constraint_violations(headers: DataFrame, lines: DataFrame, fail: boo
                       F.lit("order_id").alias("column_name"), "violations"))
     l_entries = [(("stg_details", "not_null", c), count_if(F.col(c).isNull())) for c in ORDER_LINE_TEXT]
     l_entries += [(("stg_details", "max_length", c), count_if(F.length(c) > n)) for c, n in LINE_LENGTHS.items()]
-    l_rows = _one_row_to_rows(lines, l_entries, CONSTRAINT_COLUMNS, "violations")
+    l_rows = one_row_to_rows(lines, l_entries, CONSTRAINT_COLUMNS, "violations")
     header_ids = headers.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     fk = (lines.where(F.col("order_id").isNotNull()).join(header_ids, "order_id", "left_anti")
           .agg(F.count(F.lit(1)).alias("violations"))
@@ -279,8 +279,8 @@ def retail_post_load_validation(headers: DataFrame, lines: DataFrame, orders: Da
                .select(F.lit("orphan_lines").alias("check_name"), F.lit("cleaned_details").alias("item"), "value"))
     staged = row_counts({"stg_orders": headers, "stg_details": lines}, label="item", out="value")
     staged = staged.select(F.lit("row_count").alias("check_name"), "item", "value")
-    return (_one_row_to_rows(orders, o_entries, names, "value")
-            .unionByName(_one_row_to_rows(details, d_entries, names, "value"))
+    return (one_row_to_rows(orders, o_entries, names, "value")
+            .unionByName(one_row_to_rows(details, d_entries, names, "value"))
             .unionByName(dup).unionByName(orphans).unionByName(staged))
 
 
@@ -290,7 +290,7 @@ def check_constraints(df: DataFrame, not_null: list[str] | None = None, unique:
     """Violation counts of NOT NULL, unique-key and maximum-length rules of one table."""
     entries = [((table, "not_null", c), count_if(F.col(c).isNull())) for c in (not_null or [])]
     entries += [((table, "max_length", c), count_if(F.length(c) > n)) for c, n in (max_length or {}).items()]
-    result = _one_row_to_rows(df, entries, CONSTRAINT_COLUMNS, "violations") if entries else None
+    result = one_row_to_rows(df, entries, CONSTRAINT_COLUMNS, "violations") if entries else None
     if unique:
         u = (df.groupBy(*unique).agg(F.count(F.lit(1)).alias("_n"))
              .agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("bigint").alias("violations"))
