@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.kpiforge.output.dir"
 
@@ -33,3 +35,24 @@ def streaming_checkpoint(spark: SparkSession, name: str, root: str | None = None
     if base:
         return base.rstrip("/") + f"/kpiforge-streams/{name}"
     return output_root(spark, root) + f"/_checkpoints/{name}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once and return a DataFrame over the stored rows.
+
+    Later steps that read the result several times then share one
+    computation and a short plan. The rows go to a reliable checkpoint in the
+    shared checkpoint folder when the session names one, otherwise to a new
+    Parquet folder under the output root; either survives a lost executor.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        conf = spark.conf.get("spark.checkpoint.dir", None)
+        if conf:
+            sc.setCheckpointDir(conf)
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = f"{output_root(spark)}/_stored/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
