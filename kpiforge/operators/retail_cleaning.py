@@ -107,15 +107,17 @@ def _cleaned_header_columns(k: Column, loaded_at: Column) -> list[Column]:
     ]
 
 
-def first_header_per_key(headers: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def first_header_per_key(headers: DataFrame, extra: list[str] | None = None,
+                         by: list[str] | None = None) -> DataFrame:
     """One raw header row per normalised key: the first in code-point order of
     the raw columns and loaded_date, NULLs last. ``extra`` columns (such as a
-    row id) are carried and break remaining ties."""
+    row id) are carried and break remaining ties; ``by`` columns (such as the
+    delivery batch) give one row per key within each of their groups."""
     order_cols = ORDER_HEADER_TEXT + ["loaded_date"] + (extra or [])
     ranked = F.struct(*_nulls_last(order_cols))
     return (headers
             .where(F.col("order_id").isNotNull())
-            .groupBy(order_key().alias("_k"))
+            .groupBy(*(by or []), order_key().alias("_k"))
             .agg(F.min(ranked).alias("_first"))
             .select(*[F.col(f"_first.{c}").alias(c) for c in order_cols]))
 
@@ -132,6 +134,30 @@ def clean_orders(headers: DataFrame, loaded_at) -> DataFrame:
             .select(*_cleaned_header_columns(k, F.lit(loaded_at))))
 
 
+def clean_orders_by_batch(headers: DataFrame) -> DataFrame:
+    """Each delivery batch (one ``loaded_date``) cleaned alone by the rules of
+    :func:`clean_orders`: one valid row per (batch, key), with the batch date
+    as ``last_loaded_date``. A key whose first row in a batch is invalid has
+    no row for that batch."""
+    firsts = first_header_per_key(headers, by=["loaded_date"])
+    k = order_key()
+    cleaned = _cleaned_header_columns(k, F.lit(None))[:-1]
+    return firsts.where(_header_reason(k).isNull()).select(*cleaned, F.col("loaded_date").alias("last_loaded_date"))
+
+
+def latest_batch_orders(batch_orders: DataFrame) -> DataFrame:
+    """Per order id, the cleaned row of the latest batch that produced one.
+
+    Applying batches one after another as upserts ends in exactly this row,
+    so any number of pending batches merge in one aggregation; ``max_by``
+    combines map-side, so a key delivered in many batches is no hot spot.
+    """
+    fields = ["order_date", "customer_name", "state", "city", "last_loaded_date"]
+    latest = F.max_by(F.struct(*fields), F.col("last_loaded_date"))
+    return (batch_orders.groupBy("order_id").agg(latest.alias("_l"))
+            .select("order_id", *[F.col(f"_l.{c}").alias(c) for c in fields]))
+
+
 def classify_headers(headers: DataFrame) -> DataFrame:
     """Every raw header row with ``reason``, NULL when it becomes the cleaned order.
 
@@ -259,3 +285,33 @@ def classify_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Raw line rows that do not become cleaned lines, with the reason."""
     return classify_lines(lines, orders).where(F.col("reason").isNotNull())
+
+
+# ---------------------------------------------------------------- incremental loads
+
+def line_fingerprint(prefix: str = "") -> Column:
+    """SHA-256 of the seven raw line texts (columns named ``prefix + name``),
+    NULL-aware: equal exactly when the raw rows are copies. Stored instead of
+    the texts to remember which lines were loaded."""
+    fields = [F.coalesce(F.concat(F.lit("v"), F.col(prefix + c)), F.lit("n")) for c in ORDER_LINE_TEXT]
+    return F.sha2(F.to_json(F.array(*fields)), 256)
+
+
+# Bit layout of ids unique across batches: batch number, partition, row in partition.
+BATCH_BITS, PARTITION_BITS, ROW_BITS = 21, 16, 26
+
+
+def batch_detail_ids(df: DataFrame, batch_no: int, sort_cols: list[str], id_col: str = "detail_id") -> DataFrame:
+    """Add a long id unique across batches: ``batch_no`` in the high bits, then
+    the partition index and the row's place in its partition.
+
+    Allows up to 2^21 batches, 2^16 partitions per batch and 2^26 rows per
+    partition. Rows are sorted inside partitions first, so a recomputed
+    partition gets the same ids.
+    """
+    mono = F.monotonically_increasing_id()
+    part = F.shiftright(mono, 33)
+    row = mono.bitwiseAND(F.lit((1 << 33) - 1))
+    ident = (F.lit(batch_no).cast("long") * F.lit(1 << (PARTITION_BITS + ROW_BITS))
+             + part * F.lit(1 << ROW_BITS) + row)
+    return df.sortWithinPartitions(*sort_cols).withColumn(id_col, ident)

@@ -19,7 +19,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.operators import features, quality, retail_cleaning as rc, retail_reports as rr
+from kpiforge.operators import approximate, features, quality, retail_cleaning as rc, retail_reports as rr
 from kpiforge.sources import tables
 from kpiforge.sources.warehouse import Warehouse
 
@@ -298,3 +298,19 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, details = cleaned_tables(spark, data_dir)
     return rr.kpi_summary(orders, details)
+
+
+# ------------------------------------------------------------------ approximate reports
+
+def approx_monthly_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order month: HLL estimates of distinct customers and orders."""
+    return approximate.approx_monthly_uniques(_lines(spark, data_dir))
+
+
+def approx_customer_spend_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's exact spend and tier with an approximate spend
+    percentile, found without a global sort of all customers."""
+    totals = rr.customer_totals(_lines(spark, data_dir))
+    ranked = approximate.approx_percent_rank(totals, "total_spend", "approx_spend_percentile")
+    return ranked.select("customer_name", "total_spend", rr.customer_tier(F.col("total_spend")).alias("customer_tier"),
+                         "approx_spend_percentile")

@@ -418,3 +418,27 @@ FROM lines"""
 
 # Cleaned lines without detail_id and etl_loaded_at, as a multiset.
 CLEANED_LINES_WITHOUT_ID = CLEANED_CTES + "SELECT * FROM details"
+
+# Orders after upserting every delivery batch (one loaded_date) in date order:
+# per key, the valid first row of the latest batch that has one.
+INCREMENTAL_ORDERS = f"""WITH _h AS (
+  SELECT *, upper(trim(order_id)) AS _k FROM raw_order_headers WHERE order_id IS NOT NULL
+), _hf AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY loaded_date, _k ORDER BY {_HEADER_ORDER}) AS _rn
+                 FROM _h) WHERE _rn = 1
+), _valid AS (
+  SELECT _k AS order_id, {_DATE} AS order_date, {title_sql('customer_name')} AS customer_name,
+         {title_sql('state')} AS state, {title_sql('city')} AS city, loaded_date AS last_loaded_date
+  FROM _hf
+  WHERE NOT ({blank_sql('order_id')} OR {blank_sql('order_date')} OR {blank_sql('customer_name')}
+             OR {blank_sql('state')} OR {blank_sql('city')})
+    AND {_DATE} IS NOT NULL
+    AND length(_k) <= 20 AND length({title_sql('customer_name')}) <= 100
+    AND length({title_sql('state')}) <= 100 AND length({title_sql('city')}) <= 100
+)
+SELECT order_id, order_date, customer_name, state, city, last_loaded_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY last_loaded_date DESC) AS _rn FROM _valid
+) WHERE _rn = 1"""
+
+# Cleaned lines with profit above 0, without their surrogate id.
+PROFITABLE_LINES = CLEANED_CTES + "SELECT * FROM details WHERE profit > 0"
