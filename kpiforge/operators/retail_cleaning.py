@@ -236,8 +236,21 @@ def valid_lines(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
     the raw text columns are carried as ``_raw_<column>`` for a stable sort.
     """
     distinct = lines.select(*ORDER_LINE_TEXT).dropDuplicates(ORDER_LINE_TEXT)
+    return validate_lines(distinct, keep_raw)
+
+
+def validate_lines(rows: DataFrame, keep_raw: bool = False, carry: list[str] | None = None) -> DataFrame:
+    """Raw line rows that pass every row rule, cast and standardised, without
+    dropping copies (for rows already made distinct, such as a stream's).
+    ``carry`` columns are passed through unchanged."""
     raw = [F.col(c).alias(_raw_alias(c)) for c in ORDER_LINE_TEXT] if keep_raw else []
-    return distinct.where(_line_reason().isNull()).select(*_cleaned_line_columns(), *raw)
+    return rows.where(_line_reason().isNull()).select(*_cleaned_line_columns(), *raw, *(carry or []))
+
+
+def line_rejection_reason() -> Column:
+    """First row rule a raw line breaks (missing_value, not_numeric,
+    bad_quantity, out_of_range, too_long), or NULL when it passes."""
+    return _line_reason()
 
 
 def orphan_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:

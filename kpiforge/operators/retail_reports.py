@@ -59,7 +59,9 @@ def _order_level_totals(df: DataFrame, keys: list[str], extra_distinct: str | No
     a customer name is a function of its order, so it is carried as a key.
     """
     per_order = _per_order(df, keys, [extra_distinct] if extra_distinct else None)
-    aggs = [F.sum("amount").alias("total_sales"), F.sum("profit").alias("total_profit"),
+    # A sum of order sums equals the sum over lines, so it keeps that type.
+    aggs = [F.sum("amount").cast(MONEY_SUM).alias("total_sales"),
+            F.sum("profit").cast(MONEY_SUM).alias("total_profit"),
             F.sum("quantity").alias("total_quantity"), F.count(F.lit(1)).alias("order_count")]
     if extra_distinct:
         aggs.append(F.count_distinct(extra_distinct).alias("unique_customers"))
