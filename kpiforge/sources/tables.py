@@ -29,14 +29,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the session has cores.
+
+    A large table in few files (one row group each) is read by one task per
+    file, and everything up to the first shuffle runs at that width. A
+    round-robin repartition to the default parallelism lets the cleaning
+    rules run on every core. A scan with enough splits, the normal case on a
+    cluster, is returned as it is, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def raw_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order header export: five text columns bound by position, plus loaded_date."""
-    return read_table(spark, data_dir, "raw_order_headers").select(*ORDER_HEADER_TEXT, "loaded_date")
+    return spread(read_table(spark, data_dir, "raw_order_headers").select(*ORDER_HEADER_TEXT, "loaded_date"))
 
 
 def raw_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order line export: seven text columns bound by position, plus loaded_date."""
-    return read_table(spark, data_dir, "raw_order_lines").select(*ORDER_LINE_TEXT, "loaded_date")
+    return spread(read_table(spark, data_dir, "raw_order_lines").select(*ORDER_LINE_TEXT, "loaded_date"))
 
 
 def mobility_monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
