@@ -247,7 +247,15 @@ def customer_segments(lines: DataFrame, tiers=CUSTOMER_TIERS, default_tier=DEFAU
     The percentile needs a rank over all customers; it is computed by the
     distributed rank in ``ranking`` rather than a single-task window.
     """
-    t = customer_totals(lines)
+    return segments_from_totals(customer_totals(lines), tiers, default_tier, rank_buckets)
+
+
+def segments_from_totals(t: DataFrame, tiers=CUSTOMER_TIERS, default_tier=DEFAULT_TIER,
+                         rank_buckets: int | None = None) -> DataFrame:
+    """The customer view from per-customer totals (:func:`customer_totals`).
+
+    The rank reads the totals several times, so a job passes them stored.
+    """
     ranked = percent_rank_by(t, "total_spend", "_pr", buckets=rank_buckets)
     return (ranked.select(
         "customer_name", "order_count", "total_spend", "total_profit", "first_order_date", "last_order_date",

@@ -44,13 +44,16 @@ def seasonal_base(lines: DataFrame) -> DataFrame:
     observed = (lines.groupBy(*PRODUCT, F.month("order_date").alias("month"))
                 .agg(F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
                      F.sum("amount").alias("sales"), F.sum("profit").alias("profit")))
-    grid = (observed.select(*PRODUCT).distinct()
-            .select(*PRODUCT, F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month")))
-    dense = (grid.join(observed, PRODUCT + ["month"], "left")
-             .select(*PRODUCT, "month",
-                     F.coalesce("quantity", F.lit(0).cast("bigint")).alias("quantity"),
-                     F.coalesce("sales", F.lit(0).cast("decimal(22,2)")).alias("sales"),
-                     F.coalesce("profit", F.lit(0).cast("decimal(22,2)")).alias("profit")))
+    # A product has at most 12 observed months: gather them into a map and
+    # expand to all 12, one pass over the line aggregate instead of a self-join.
+    months = observed.groupBy(*PRODUCT).agg(F.map_from_entries(F.collect_list(F.struct(
+        "month", F.struct("quantity", "sales", "profit")))).alias("_m"))
+    grid = months.select(*PRODUCT, "_m", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    hit = F.col("_m")[F.col("month")]
+    dense = grid.select(*PRODUCT, "month",
+                        F.coalesce(hit["quantity"], F.lit(0).cast("bigint")).alias("quantity"),
+                        F.coalesce(hit["sales"], F.lit(0).cast("decimal(22,2)")).alias("sales"),
+                        F.coalesce(hit["profit"], F.lit(0).cast("decimal(22,2)")).alias("profit"))
     units = F.col("quantity")
     raw = dense.select(
         "*",

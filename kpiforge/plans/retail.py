@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.operators import approximate, features, quality, retail_cleaning as rc, retail_reports as rr
+from kpiforge.session import stored
 from kpiforge.sources import tables
 from kpiforge.sources.warehouse import Warehouse
 
@@ -288,7 +289,9 @@ def monthly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.customer_segments(_lines(spark, data_dir))
+    """Customer view; the per-customer totals are stored once, because the
+    distributed rank reads them several times."""
+    return rr.segments_from_totals(stored(rr.customer_totals(_lines(spark, data_dir)), "customer_totals"))
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,7 +313,7 @@ def approx_monthly_unique_customers(spark: SparkSession, data_dir: str) -> DataF
 def approx_customer_spend_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's exact spend and tier with an approximate spend
     percentile, found without a global sort of all customers."""
-    totals = rr.customer_totals(_lines(spark, data_dir))
+    totals = stored(rr.customer_totals(_lines(spark, data_dir)), "customer_totals")
     ranked = approximate.approx_percent_rank(totals, "total_spend", "approx_spend_percentile")
     return ranked.select("customer_name", "total_spend", rr.customer_tier(F.col("total_spend")).alias("customer_tier"),
                          "approx_spend_percentile")

@@ -41,18 +41,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Compute ``df`` once and return a DataFrame over the stored rows.
 
     Later steps that read the result several times then share one
-    computation and a short plan. The rows go to a reliable checkpoint in the
-    shared checkpoint folder when the session names one, otherwise to a new
-    Parquet folder under the output root; either survives a lost executor.
+    computation and a short plan. The rows are written as Parquet to a new
+    folder in the shared checkpoint folder the session names
+    (``spark.checkpoint.dir``), or under the output root when there is none,
+    and read back; the written table survives a lost executor. Writing the
+    table computes ``df`` once, where an eager ``checkpoint()`` of an
+    uncached DataFrame would compute it twice.
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        conf = spark.conf.get("spark.checkpoint.dir", None)
-        if conf:
-            sc.setCheckpointDir(conf)
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    path = f"{output_root(spark)}/_stored/{name}-{uuid.uuid4().hex}"
+    base = checkpoint_root(spark) or output_root(spark)
+    path = f"{base.rstrip('/')}/kpiforge-stored/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kpiforge.session import stored
+
 ORDER_HEADER_TEXT = ["order_id", "order_date", "customer_name", "state", "city"]
 ORDER_LINE_TEXT = ["order_id", "amount", "profit", "quantity", "category", "sub_category", "payment_mode"]
 
@@ -30,18 +32,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the session has cores.
-
-    A large table in few files (one row group each) is read by one task per
-    file, and everything up to the first shuffle runs at that width. A
-    round-robin repartition to the default parallelism lets the cleaning
-    rules run on every core. A scan with enough splits, the normal case on a
-    cluster, is returned as it is, with no extra shuffle.
+    """A scan with fewer splits than the session has cores, rewritten wide.
+
+    A large table in few files with one row group each is read by one task
+    per file, and Spark pushes filters and semi joins down into that scan
+    stage, so a repartition alone would not spread the work. Such a table is
+    written once as one file per core to a stored folder and read back from
+    there. A scan with enough splits, the normal case on a cluster, is
+    returned as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return stored(df.repartition(cores), "wide_scan")
 
 
 def raw_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
