@@ -195,7 +195,7 @@ def retail_inventory_scenarios(spark: SparkSession, data_dir: str, horizon: int
     """
     warehouse = Warehouse(spark, root, "planning")
     headers, raw_lines = retail_jobs.raw_inputs(spark, data_dir)
-    stamp = retail_jobs.load_time(headers, raw_lines)
+    stamp = retail_jobs.source_load_time(spark, data_dir)
     from kpiforge.operators import retail_cleaning as rc
     orders = warehouse.save(rc.clean_orders(headers, stamp), "scenario_orders")
     details = warehouse.save(rc.clean_details(raw_lines, orders, stamp), "scenario_details")

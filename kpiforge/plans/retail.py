@@ -35,9 +35,15 @@ def load_time(headers: DataFrame, lines: DataFrame) -> Column:
     return newest.scalar()
 
 
-def _loaded_at(value, headers, lines):
+def source_load_time(spark: SparkSession, data_dir: str) -> Column:
+    """Newest loaded_date of the two exports in ``data_dir``; reads only that column."""
+    return load_time(tables.read_table(spark, data_dir, "raw_order_headers"),
+                     tables.read_table(spark, data_dir, "raw_order_lines"))
+
+
+def _loaded_at(value, spark, data_dir):
     if value is None:
-        return load_time(headers, lines)
+        return source_load_time(spark, data_dir)
     if isinstance(value, (_dt.date, _dt.datetime, str)):
         return F.lit(value).cast("timestamp_ntz")
     return value
@@ -50,7 +56,7 @@ def raw_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 def cleaned_tables(spark: SparkSession, data_dir: str, loaded_at=None) -> tuple[DataFrame, DataFrame]:
     """Lazy cleaned orders and cleaned lines over the raw exports."""
     headers, lines = raw_inputs(spark, data_dir)
-    stamp = _loaded_at(loaded_at, headers, lines)
+    stamp = _loaded_at(loaded_at, spark, data_dir)
     orders = rc.clean_orders(headers, stamp)
     details = rc.clean_details(lines, orders, stamp)
     return orders, details
@@ -199,16 +205,16 @@ def write_cleaned_details(lines: DataFrame, orders: DataFrame, loaded_at, wareho
 
 def retail_clean_orders(spark: SparkSession, data_dir: str, loaded_at=None, root: str | None = None) -> DataFrame:
     """Write cleaned_orders and its quarantine; return the cleaned orders."""
-    headers, lines = raw_inputs(spark, data_dir)
+    headers = tables.raw_order_headers(spark, data_dir)
     warehouse = Warehouse(spark, root, "retail")
-    return write_cleaned_orders(headers, _loaded_at(loaded_at, headers, lines), warehouse)
+    return write_cleaned_orders(headers, _loaded_at(loaded_at, spark, data_dir), warehouse)
 
 
 def retail_clean_details(spark: SparkSession, data_dir: str, loaded_at=None, root: str | None = None) -> DataFrame:
     """Write cleaned_details and its quarantine; return the cleaned lines."""
     headers, lines = raw_inputs(spark, data_dir)
     warehouse = Warehouse(spark, root, "retail")
-    stamp = _loaded_at(loaded_at, headers, lines)
+    stamp = _loaded_at(loaded_at, spark, data_dir)
     orders = rc.clean_orders(headers, stamp)
     return write_cleaned_details(lines, orders, stamp, warehouse)
 
