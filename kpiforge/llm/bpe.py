@@ -17,23 +17,28 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: What a worker remembers between batches, for speed only.
-REMEMBERED_PIECES = 400_000
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PIECES = 300_000
+REMEMBERED_PAIRS = 500_000
 
-#: Text of ASCII and Latin letters needs no composing, and every Unicode version agrees on its characters.
+#: Lower-case text of ASCII and Latin letters needs no composing, and every Unicode version agrees on its characters.
 LATIN_TEXT = re.compile(r"[\n -~\u00a1-\u024f]*")
 
+#: The pieces of lower-case Latin text by the vocabulary's own split pattern, its character classes written out.
+LETTER, NUMBER = "a-zªµº\u00df-\u00f6\u00f8-\u024f", "0-9²³¹¼½¾"
+LATIN_PIECE = re.compile(f"[{LETTER}]+|'(?:[stmd]|re|ve|ll)|[{NUMBER}]|[^\\s{LETTER}{NUMBER}]+")
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
 #: The character that stands for each byte: itself where printable, else the next one from U+0100 on.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_SYMBOLS = {b: 0x100 + n for n, b in enumerate(b for b in range(0x100) if b not in PRINTABLE)}
@@ -50,15 +55,23 @@ class WordVocabulary:
             raise ValueError("the file is not a byte-pair vocabulary with a word-end suffix and plain decoding")
         merges = (tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"])
         self.rank = {pair: rank for rank, pair in enumerate(merges)}
+        if spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] != SPLIT_PATTERN:
+            raise ValueError("the vocabulary splits text by another pattern")
         self.id_of = model["vocab"]
-        self.endings = {token[at:] for token in self.id_of for at in range(len(token))}
         self.special = special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, special)) + ")")
-        self.prepare = Tokenizer.from_str(tokenizer_json)
-        self.latin_pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        tokens = {i: t for t, i in (self.id_of | special).items()}
-        self.token_of = np.array([tokens.get(i, "") for i in range(max(tokens) + 1)], dtype=object)
-        self.pairs: dict[tuple[str, str], bool] = {}
+        # Ids of the tokens inside and at the end of a piece. Every ending of a token is a key, None if no token itself.
+        self.inside: dict[str, int | None] = {}
+        self.last: dict[str, int | None] = {}
+        for token in self.id_of:
+            known, body = (self.last, token[:-len(self.suffix)]) if token.endswith(self.suffix) else (self.inside, token)
+            for at in range(len(body)):
+                known.setdefault(body[at:], None)
+            known[body] = self.id_of[token]
+        self.token_of = {i: token for token, i in self.id_of.items()}
+        spec["model"] = {"type": "BPE", "vocab": {}, "merges": []}
+        self.prepare = Tokenizer.from_str(json.dumps(spec | {"added_tokens": []}))
+        self.pairs: dict[int, bool] = {}
         self.known: dict[str, bytes] = {t: i.to_bytes(4, "little") for t, i in special.items()}
 
     def symbols(self, token: str) -> list[str]:
@@ -78,30 +91,31 @@ class WordVocabulary:
             symbols = [*symbols[:at], symbols[at] + symbols[at + 1], *symbols[at + 2:]]
         return symbols
 
-    def stay_apart(self, left: str, right: str) -> bool:
+    def stay_apart(self, left: int, right: int) -> bool:
         """Whether the merges leave these two tokens, side by side, as they are."""
-        known = self.pairs.get((left, right))
+        known = self.pairs.get(left << 32 | right)
         if known is None:
             if len(self.pairs) >= REMEMBERED_PAIRS:
                 self.pairs.clear()
-            known = self.merged(self.symbols(left) + self.symbols(right)) == [left, right]
-            self.pairs[left, right] = known
+            tokens = [self.token_of[left], self.token_of[right]]
+            known = self.merged([symbol for token in tokens for symbol in self.symbols(token)]) == tokens
+            self.pairs[left << 32 | right] = known
         return known
 
-    def last_token(self, piece: str, end: int, path: list[tuple[int, str]], suffix: str = "") -> tuple[int, str]:
-        """Start and text of the last token of ``piece[:end]``, given the states of its shorter prefixes."""
+    def last_token(self, piece: str, end: int, path: list[tuple[int, int]], ids: dict[str, int | None]) -> tuple[int, int]:
+        """Start and id of the last token of ``piece[:end]``, given the states of its shorter prefixes."""
         for start in range(end - 1, -1, -1):
-            token = piece[start:end] + suffix
-            if token not in self.endings:
+            token = ids.get(piece[start:end], -1)
+            if token == -1:
                 break
-            if token in self.id_of and (start == 0 or self.stay_apart(path[start - 1][1], token)):
+            if token is not None and (start == 0 or self.stay_apart(path[start - 1][1], token)):
                 return start, token
         raise ValueError(f"no token ends {piece[:end]!r}")
 
     def encode_pieces(self, pieces: Iterable[str]) -> dict[str, bytes]:
         """Packed ids of distinct pieces, given as one character per byte, from one depth-first walk of their trie."""
         found: dict[str, bytes] = {}
-        path: list[tuple[int, str]] = []
+        path: list[tuple[int, int]] = []
         before = ""
         for piece in sorted(pieces):
             shared = 0
@@ -111,20 +125,21 @@ class WordVocabulary:
                 shared += 1
             del path[shared:]
             for end in range(len(path) + 1, len(piece)):
-                path.append(self.last_token(piece, end, path))
-            start, token = self.last_token(piece, len(piece), path, self.suffix)
-            ids = [self.id_of[token]]
+                path.append(self.last_token(piece, end, path, self.inside))
+            start, token = self.last_token(piece, len(piece), path, self.last)
+            ids = [token]
             while start:
                 start, token = path[start - 1]
-                ids.append(self.id_of[token])
-            found[piece] = np.array(ids[::-1], dtype="<u4").tobytes()
+                ids.append(token)
+            found[piece] = struct.pack(f"<{len(ids)}I", *reversed(ids))
             before = piece
         return found
 
     def split(self, text: str) -> list[str]:
         """Pieces of a text, with the special tokens that it spells out as pieces of their own."""
-        if LATIN_TEXT.fullmatch(text) and not any(t in text for t in self.special):
-            return self.latin_pieces.findall(text.lower())
+        lower = text.lower()
+        if LATIN_TEXT.fullmatch(lower) and not any(t in text for t in self.special):
+            return LATIN_PIECE.findall(lower)
         out: list[str] = []
         for part in self.special_pattern.split(text) if self.special else [text]:
             if part in self.special:
@@ -143,16 +158,21 @@ class WordVocabulary:
         self.known.update((new[symbols], ids) for symbols, ids in self.encode_pieces(new).items())
         return [b"".join(map(self.known.__getitem__, row)) for row in rows]
 
-    def decode(self, ids: bytes) -> str:
-        return " ".join(self.token_of[np.frombuffer(ids, dtype="<u4")])
-
 
 @lru_cache(maxsize=2)
 def vocabulary(tokenizer_json: str) -> WordVocabulary:
     return WordVocabulary(tokenizer_json)
 
 
-def bounded(texts: pd.Series, characters: int = 8_000_000) -> Iterator[list]:
+@lru_cache(maxsize=2)
+def token_texts(tokenizer_json: str) -> np.ndarray:
+    """The text of every token, by id."""
+    spec = json.loads(tokenizer_json)
+    tokens = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return np.array([tokens.get(i, "") for i in range(max(tokens) + 1)], dtype=object)
+
+
+def bounded(texts: pd.Series, characters: int = 1_000_000) -> Iterator[list]:
     """Runs of values that hold about so many characters, so that memory follows no batch of long texts."""
     run, size = [], 0
     for text in texts:
@@ -188,9 +208,9 @@ def decode(df: DataFrame, tokenizer_json: str, ids: str = "token_ids", text: str
 
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = vocabulary(shared.value)
+        texts = token_texts(shared.value)
         for batch in batches:
-            yield pd.Series([words.decode(row) for row in batch], dtype=object)
+            yield pd.Series([" ".join(texts[np.frombuffer(row, dtype="<u4")]) for row in batch], dtype=object)
 
     return df.withColumn(text, decoded(F.coalesce(F.col(ids), F.lit(b""))))
 
