@@ -10,12 +10,14 @@ from kpiforge.llm import bpe, jobs, language
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents written in one of the languages that labelled documents teach."""
+    jobs.use_text_batches(spark)
     judged = language.identify(docs, language.fit_profiles(docs), language="_language", score="_score")
     return judged.where(F.col("_language") != language.UNDETERMINED).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with the packed token ids of their text."""
+    jobs.use_text_batches(spark)
     encoded = bpe.encode(docs, jobs.word_vocabulary())
     return encoded.withColumn("n_tokens", bpe.token_count(F.col("token_ids")))
 

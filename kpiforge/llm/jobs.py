@@ -21,6 +21,17 @@ URL_RULES = [
 ]
 
 
+#: Rows in a batch between Spark and Python. Texts are long: a worker's memory holds a few batches at a time.
+TEXT_BATCH_ROWS = 256
+
+
+def use_text_batches(spark: SparkSession) -> None:
+    """Limit this session's Arrow batches to a number of rows that suits whole texts."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXT_BATCH_ROWS:
+        spark.conf.set(setting, TEXT_BATCH_ROWS)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -33,6 +44,7 @@ def word_vocabulary(folder: str | None = None) -> str:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of all documents: of their token ids, and of the text decoded from them."""
+    use_text_batches(spark)
     vocabulary = word_vocabulary()
     docs = bpe.encode(table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
     return bpe.decode(docs, vocabulary).select(
@@ -47,6 +59,7 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, by profiles of the labelled documents that are not held out."""
+    use_text_batches(spark)
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     profiles = language.fit_profiles(docs.where(~language.held_out(F.col("doc_id"))))
     return language.identify(docs.select("doc_id", "text"), profiles).select(
