@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm import bpe, language, urls, vectors
+from kpiforge.llm import bpe, language, similar, urls, vectors
 
 #: Vocabulary file of the encoding job, in the folder that ``TOKENIZER_DIR`` names.
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -71,3 +71,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = table(spark, data_dir, "embeddings").select(
         "vec_id", vectors.whole_components(F.col("embedding")).alias("embedding"))
     return vectors.top_products(embeddings, F.col("vec_id") % 50 == 0)
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document: all that a chain of similarities of 0.75 or more connects."""
+    use_text_batches(spark)
+    return similar.similar_documents(table(spark, data_dir, "documents"))
