@@ -15,7 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     replaces links by links to it, which at least halves long paths. Only
     minima are aggregated, so a node with very many links is no burden.
     """
+    state = (F.count("*"), F.bit_xor(F.xxhash64("a", "b")))
     edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
+    before = edges.agg(*state).first()
     while True:
         both = edges.union(edges.select("b", "a"))
         smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
@@ -26,8 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         low = moved.groupBy("a").agg(F.min("b").alias("least"))
         following = stored(moved.join(low, "a").select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"),
                                                        F.col("least").alias("b")).distinct(), "links")
-        if following.exceptAll(edges).isEmpty() and edges.exceptAll(following).isEmpty():
+        edges, after = following, following.agg(*state).first()
+        if after == before:
             break
-        edges = following
+        before = after
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())

@@ -105,42 +105,62 @@ def profiles(docs: DataFrame) -> DataFrame:
         profile, "id long, size long, digest binary, family long, prefix array<long>, bitmap binary")
 
 
-def far_apart(bitmap: np.ndarray, size: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+def far_apart(bitmap: np.ndarray, size: np.ndarray, one: int, others: np.ndarray | slice) -> np.ndarray:
     """Which of the others surely miss the similarity: the sets differ in at least as many shingles as the bitmaps in bits."""
     differing = np.bitwise_count(bitmap[others] ^ bitmap[one]).sum(axis=1, dtype=np.int64)
     return 7 * np.maximum(differing, np.abs(size[others] - size[one])) > size[others] + size[one]
 
 
-def bitmaps(members: pd.DataFrame) -> np.ndarray:
-    return np.frombuffer(b"".join(members.bitmap), np.uint64).reshape(len(members), -1)
-
-
-def with_possible_partner(members: pd.DataFrame) -> pd.DataFrame:
-    """The members of a cell that its bitmaps don't keep apart from all others."""
-    bits, size = bitmaps(members), members["size"].to_numpy()
-    near = np.zeros(len(members), bool)
-    for one in range(1, len(members)):
-        partners = np.flatnonzero(~far_apart(bits, size, one, np.arange(one)))
-        near[partners] = True
-        near[one] |= len(partners) > 0
-    return members.loc[near, ["hub", "cell", "node", "size", "bitmap"]]
-
-
-def verified_links(members: pd.DataFrame) -> pd.DataFrame:
-    """Links between similar members of a cell, as many as connect all that are."""
-    bits, size, node = bitmaps(members), members["size"].to_numpy(), members.node.to_numpy()
-    sets = [np.frombuffer(own, np.uint64) for own in members.shingles]
-    group = np.arange(len(members))
-    links = []
-    for one in range(1, len(members)):
-        others = np.flatnonzero(group[:one] != group[one])
-        for other in others[~far_apart(bits, size, one, others)]:
-            if group[other] != group[one]:
-                shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-                if 4 * shared >= 3 * (size[one] + size[other] - shared):
-                    group[group == group[other]] = group[one]
-                    links.append((node[one], node[other]))
-    return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+def whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[tuple[int, int]]]]:
+    """Rows sorted by ``hub, cell``, cut where a cell ends, with the bounds of the cells that have several members."""
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        ends = 1 + np.flatnonzero((np.diff(rows.hub) != 0) | (np.diff(rows.cell) != 0))
+        if len(ends):
+            yield rows.iloc[:ends[-1]], [(a, b) for a, b in zip([0, *ends[:-1]], ends) if b - a > 1]
+            rows = rows.iloc[ends[-1]:].reset_index(drop=True)
+        held = rows
+    if held is not None:
+        yield held, [(0, len(held))]
+
+
+def columns(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    bits = np.frombuffer(b"".join(rows.bitmap), np.uint64).reshape(len(rows), BITMAP_BITS // 64)
+    return bits, rows["size"].to_numpy(), rows.node.to_numpy()
+
+
+def with_possible_partner(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The members of cells that their bitmaps don't keep apart from all others."""
+    for rows, cells in whole_cells(batches):
+        bits, size, _ = columns(rows)
+        near = np.zeros(len(rows), bool)
+        for start, end in cells:
+            for one in range(start + 1, end):
+                partners = start + np.flatnonzero(~far_apart(bits, size, one, slice(start, one)))
+                near[partners] = True
+                near[one] |= len(partners) > 0
+        yield rows[near]
+
+
+def verified_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links between similar members of cells, as many as connect all that are."""
+    for rows, cells in whole_cells(batches):
+        bits, size, node = columns(rows)
+        sets = [np.frombuffer(own, np.uint64) for own in rows.shingles]
+        group = np.arange(len(rows))
+        links = []
+        for start, end in cells:
+            for one in range(start + 1, end):
+                others = start + np.flatnonzero(group[start:one] != group[one])
+                for other in others[~far_apart(bits, size, one, others)]:
+                    if group[other] != group[one]:
+                        shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
+                        if 4 * shared >= 3 * (size[one] + size[other] - shared):
+                            of_cell = group[start:end]
+                            of_cell[of_cell == group[other]] = group[one]
+                            links.append((node[one], node[other]))
+        yield pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
 
 def in_cells(members: DataFrame) -> DataFrame:
@@ -151,6 +171,10 @@ def in_cells(members: DataFrame) -> DataFrame:
     return members.join(blocks, "hub").withColumn("cell", F.explode(cell)).drop("blocks")
 
 
+def by_cell(members: DataFrame) -> DataFrame:
+    return members.repartition("hub", "cell").sortWithinPartitions("hub", "cell")
+
+
 def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, n_shingles, component_id`` for every document.
 
@@ -168,11 +192,11 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     first = F.min("family").over(Window.partitionBy("shingle").orderBy("family"))
     linked = postings.select("family", first.alias("hub")).where("family != hub").distinct()
     several = nodes.groupBy("family").count().where("count > 1").select("family", F.col("family").alias("hub"))
+    linked = stored(linked, "linked-families")
     families = linked.union(linked.select("hub", "hub")).union(several).distinct()
 
-    possible = (in_cells(families.join(nodes, "family").select("hub", "node", "size", "bitmap"))
-                .groupBy("hub", "cell").applyInPandas(with_possible_partner, "hub long, cell int, node long, size long, bitmap binary"))
-    possible = stored(possible, "possible-partners")
+    members = in_cells(families.join(nodes, "family").select("hub", "node", "size", "bitmap"))
+    possible = stored(by_cell(members).mapInPandas(with_possible_partner, members.schema), "possible-partners")
     chosen = stored(possible.select(F.col("node").alias("id")).distinct(), "compared-documents")
 
     @F.pandas_udf("binary")
@@ -180,7 +204,7 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text") ->
         return pd.Series([shingles(text).tobytes() for text in texts], dtype=object)
 
     sets = docs.join(chosen, "id").select(F.col("id").alias("node"), shingle_set("text").alias("shingles"))
-    links = possible.join(sets, "node").groupBy("hub", "cell").applyInPandas(verified_links, "a long, b long")
+    links = by_cell(possible.join(sets, "node")).mapInPandas(verified_links, "a long, b long")
     component = connected_components(links)
     return (known.join(nodes.select("digest", "node"), "digest", "left").join(component, "node", "left")
             .select(F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "node", "id").alias("component_id")))
