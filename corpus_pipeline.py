@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm import bpe, jobs, language
+from kpiforge.llm import bpe, contamination, jobs, language, lines, similar
+from kpiforge.session import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -15,6 +16,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return judged.where(F.col("_language") != language.UNDETERMINED).select(docs.columns)
 
 
+def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without the passages of several lines that an earlier one has; those of nothing else go."""
+    left = lines.remove_repeated_chunks(docs)
+    changed = F.col("removed_chunks") > 0
+    return (left.where(~changed | (F.trim("text") != ""))
+            .withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns))
+
+
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The first document of every group of near duplicates."""
+    jobs.use_text_batches(spark)
+    kept = similar.similar_documents(docs).where("doc_id = component_id").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi")
+
+
+def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that hold no window of a benchmark text."""
+    hit = contamination.contaminated_words(docs, jobs.table(spark, data_dir, "benchmark")).where("contaminated").select("doc_id")
+    return docs.join(hit, "doc_id", "left_anti")
+
+
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with the packed token ids of their text."""
     jobs.use_text_batches(spark)
@@ -24,13 +46,16 @@ def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 STAGES = [
     ("language identification", keep_known_languages),
+    ("line deduplication", remove_repeated_lines),
+    ("near duplicates", keep_one_of_similar),
+    ("benchmark decontamination", drop_benchmark_texts),
     ("encoding", encode_texts),
 ]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents of a data folder."""
+    """All stages over the documents of a data folder; each reads what the one before has written."""
     docs = jobs.table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, data_dir)
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
     return docs

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm import bpe, language, similar, urls, vectors
+from kpiforge.llm import bpe, contamination, language, licenses, lines, private, similar, urls, vectors
 
 #: Vocabulary file of the encoding job, in the folder that ``TOKENIZER_DIR`` names.
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -21,6 +21,9 @@ URL_RULES = [
 ]
 
 
+#: Key of the pseudonyms where a job names none; a key that must stay secret is passed as an argument.
+PSEUDONYM_KEY = "kpiforge"
+
 #: Rows in a batch between Spark and Python. Texts are long: a worker's memory holds a few batches at a time.
 TEXT_BATCH_ROWS = 256
 
@@ -77,3 +80,23 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document: all that a chain of similarities of 0.75 or more connects."""
     use_text_batches(spark)
     return similar.similar_documents(table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the multi-line passages that an earlier document has."""
+    return lines.remove_repeated_chunks(table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document is, and the licence notices among its lines."""
+    return licenses.scan_licenses(table(spark, data_dir, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = PSEUDONYM_KEY) -> DataFrame:
+    """All documents with personal data replaced by keyed pseudonyms of the same format."""
+    return private.pseudonymise(table(spark, data_dir, "documents"), key)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in windows of the benchmark texts."""
+    return contamination.contaminated_words(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

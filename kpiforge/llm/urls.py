@@ -14,11 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kpiforge.llm.expressions import ascii_lower
+
 #: A rule list is configuration; beyond this size its join is left to Spark's own choice.
 MOST_BROADCAST_RULES = 100_000
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
 
 class Rule(NamedTuple):
     """``host`` with all its subdomains, where the path starts with ``path``; ``*`` in a path fits any text."""
@@ -44,7 +44,7 @@ class Rule(NamedTuple):
 
 def url_host(url: Column) -> Column:
     """From the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case; else empty."""
-    return F.translate(F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), F.lit("")), UPPER, LOWER)
+    return ascii_lower(F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), F.lit("")))
 
 
 def url_path(url: Column) -> Column:
