@@ -4,15 +4,16 @@ The shingles of a document are ordered from rare to common, the same way
 everywhere. Two similar documents then share a shingle among the first quarter
 of each, its prefix. Documents of one size and prefix form a group, and a
 shingle links every group that has it to the first of them. The members of
-linked groups are expanded in one place, ruled out by parity bitmaps where
-these already differ too much, and verified on their full sets. Members that
-verified links connect are not compared again, so a large family of copies
-gives a link for each member, not for each pair.
+linked groups are expanded in one place, where parity bitmaps rule out those
+that surely differ too much. What may be similar gathers in clusters, whose
+members are verified on their full sets. Members that links connect already are
+not compared again, so a large family of copies gives a link for each member,
+not for each pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.llm.components import connected_components
+from kpiforge.llm.expressions import small_or_shuffled
 from kpiforge.session import stored
 
 SHINGLE_WORDS = 5
@@ -95,10 +97,9 @@ def profiles(docs: DataFrame) -> DataFrame:
                     at = np.minimum(np.searchsorted(values, own), len(values) - 1)
                     prefix = own[np.lexsort((own, np.where(values[at] == own, counts[at], 0)))]
                 prefix = prefix[:size - -(-3 * size // 4) + 1] >> np.uint64(16)
-                parity = np.bincount((own % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS) % 2
                 family = xxhash.xxh32_intdigest(prefix.tobytes(), seed=size)
                 rows.append((row.id, size, xxhash.xxh3_128_digest(own.tobytes()), family, prefix.astype(np.int64),
-                             np.packbits(parity.astype(np.uint8)).tobytes()))
+                             parity(own)))
             yield pd.DataFrame(rows, columns=["id", "size", "digest", "family", "prefix", "bitmap"])
 
     return docs.select("id", "text").mapInPandas(
@@ -125,42 +126,48 @@ def whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame,
         yield held, [(0, len(held))]
 
 
-def columns(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    bits = np.frombuffer(b"".join(rows.bitmap), np.uint64).reshape(len(rows), BITMAP_BITS // 64)
-    return bits, rows["size"].to_numpy(), rows.node.to_numpy()
+def parity(own: np.ndarray) -> bytes:
+    """A bitmap of which hash slots hold an odd number of shingles."""
+    slots = np.bincount((own % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS) % 2
+    return np.packbits(slots.astype(np.uint8)).tobytes()
 
 
-def with_possible_partner(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The members of cells that their bitmaps don't keep apart from all others."""
+def joined_bitmaps(bitmaps: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(bitmaps), np.uint64).reshape(-1, BITMAP_BITS // 64)
+
+
+def links_within(rows: pd.DataFrame, cells: list[tuple[int, int]], bits: np.ndarray, size: np.ndarray,
+                 similar: Callable[[int, int], bool]) -> pd.DataFrame:
+    """Links between similar members of each cell, as many as connect all that are."""
+    node, group, links = rows.node.to_numpy(), np.arange(len(rows)), []
+    for start, end in cells:
+        of_cell = group[start:end]
+        for one in range(start + 1, end):
+            others = start + np.flatnonzero(group[start:one] != group[one])
+            for other in others[~far_apart(bits, size, one, others)]:
+                if group[other] != group[one] and similar(one, other):
+                    of_cell[of_cell == group[other]] = group[one]
+                    links.append((node[one], node[other]))
+    return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+
+def possible_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links between members that their bitmaps don't keep apart."""
     for rows, cells in whole_cells(batches):
-        bits, size, _ = columns(rows)
-        near = np.zeros(len(rows), bool)
-        for start, end in cells:
-            for one in range(start + 1, end):
-                partners = start + np.flatnonzero(~far_apart(bits, size, one, slice(start, one)))
-                near[partners] = True
-                near[one] |= len(partners) > 0
-        yield rows[near]
+        yield links_within(rows, cells, joined_bitmaps(rows.bitmap), rows["size"].to_numpy(), lambda one, other: True)
 
 
 def verified_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links between similar members of cells, as many as connect all that are."""
+    """Links between members whose sets have the similarity."""
     for rows, cells in whole_cells(batches):
-        bits, size, node = columns(rows)
         sets = [np.frombuffer(own, np.uint64) for own in rows.shingles]
-        group = np.arange(len(rows))
-        links = []
-        for start, end in cells:
-            for one in range(start + 1, end):
-                others = start + np.flatnonzero(group[start:one] != group[one])
-                for other in others[~far_apart(bits, size, one, others)]:
-                    if group[other] != group[one]:
-                        shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-                        if 4 * shared >= 3 * (size[one] + size[other] - shared):
-                            of_cell = group[start:end]
-                            of_cell[of_cell == group[other]] = group[one]
-                            links.append((node[one], node[other]))
-        yield pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+        size = np.array([len(own) for own in sets], dtype=np.int64)
+
+        def similar(one: int, other: int) -> bool:
+            shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
+            return 4 * shared >= 3 * (size[one] + size[other] - shared)
+
+        yield links_within(rows, cells, joined_bitmaps(map(parity, sets)), size, similar)
 
 
 def in_cells(members: DataFrame) -> DataFrame:
@@ -196,15 +203,16 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     families = linked.union(linked.select("hub", "hub")).union(several).distinct()
 
     members = in_cells(families.join(nodes, "family").select("hub", "node", "size", "bitmap"))
-    possible = stored(by_cell(members).mapInPandas(with_possible_partner, members.schema), "possible-partners")
-    chosen = stored(possible.select(F.col("node").alias("id")).distinct(), "compared-documents")
+    possible = connected_components(by_cell(members).mapInPandas(possible_links, "a long, b long"))
+    clusters = stored(in_cells(possible.select("node", F.col("component").alias("hub"))), "clusters")
 
     @F.pandas_udf("binary")
     def shingle_set(texts: pd.Series) -> pd.Series:
         return pd.Series([shingles(text).tobytes() for text in texts], dtype=object)
 
-    sets = docs.join(chosen, "id").select(F.col("id").alias("node"), shingle_set("text").alias("shingles"))
-    links = by_cell(possible.join(sets, "node")).mapInPandas(verified_links, "a long, b long")
+    sets = (docs.join(small_or_shuffled(clusters), F.col("id") == F.col("node"))
+            .select("hub", "cell", "node", shingle_set("text").alias("shingles")))
+    links = by_cell(sets).mapInPandas(verified_links, "a long, b long")
     component = connected_components(links)
     return (known.join(nodes.select("digest", "node"), "digest", "left").join(component, "node", "left")
             .select(F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "node", "id").alias("component_id")))
