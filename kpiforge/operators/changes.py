@@ -41,11 +41,14 @@ def rename_map(spark: SparkSession, renamed: DataFrame | Mapping[str, str] | Non
 
 def _effective_renames(orders: DataFrame, deleted: DataFrame, renames: DataFrame) -> DataFrame:
     """Renames of ids that are not deleted; fails when an old id maps to two
-    new ids or a new id already names an order."""
+    new ids, two old ids map to one new id or a new id already names an order."""
     live = renames.join(deleted.withColumnRenamed("order_id", "old_id"), "old_id", "left_anti")
     twice = live.groupBy("old_id").agg(F.count_distinct("new_id").alias("_n")).where("_n > 1").limit(1).collect()
     if twice:
         raise DataContractError(f"order id renamed to more than one new id: {twice[0]['old_id']!r}")
+    shared = live.groupBy("new_id").agg(F.count_distinct("old_id").alias("_n")).where("_n > 1").limit(1).collect()
+    if shared:
+        raise DataContractError(f"several order ids renamed to one new id: {shared[0]['new_id']!r}")
     taken = (live.join(orders.select(F.col("order_id").alias("new_id")), "new_id", "left_semi")
              .limit(1).collect())
     if taken:

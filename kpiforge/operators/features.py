@@ -9,6 +9,8 @@ from kpiforge.functions import numeric as N
 from kpiforge.functions.calendar import calendar_columns
 from kpiforge.functions.mappings import (CATEGORY_BUCKETS, PAYMENT_TYPE_GROUPS, STATE_REGIONS,
                                          invert_groups, lookup)
+from kpiforge.operators.retail_cleaning import assign_detail_ids, valid_lines
+from kpiforge.sources.tables import ORDER_LINE_TEXT
 
 ENRICHED_BASE = ["detail_id", "order_id", "order_date", "customer_name", "state", "city", "amount",
                  "profit", "quantity", "category", "sub_category", "payment_mode"]
@@ -22,8 +24,9 @@ def order_lines(orders: DataFrame, details: DataFrame) -> DataFrame:
     """Cleaned lines joined to their cleaned order (inner join on order_id).
 
     The physical join is left to Spark: a broadcast when the order side is
-    measured small, else a sort-merge join whose hot order ids adaptive
-    execution splits.
+    measured small, else a sort-merge join. Adaptive execution splits its hot
+    order ids unless a grouping by order id follows; reports sum lines per
+    order first instead.
     """
     return details.join(orders.drop("etl_loaded_at"), "order_id", "inner")
 
@@ -60,3 +63,11 @@ def order_enriched(orders: DataFrame, details: DataFrame, **options) -> DataFram
     business groupings (31 columns)."""
     lines = order_lines(orders, details)
     return lines.select(*ENRICHED_BASE, *feature_columns(**options))
+
+
+def enriched_valid_lines(orders: DataFrame, raw_lines: DataFrame, **options) -> DataFrame:
+    """The enriched view straight from raw lines: one join, which adaptive
+    execution can split at a bulk order, and line ids assigned after it."""
+    joined = order_lines(orders, valid_lines(raw_lines, keep_raw=True))
+    numbered = assign_detail_ids(joined, [f"_raw_{c}" for c in ORDER_LINE_TEXT])
+    return numbered.select(*ENRICHED_BASE, *feature_columns(**options))

@@ -149,8 +149,8 @@ def mobility_monthly_summary(panel: DataFrame) -> DataFrame:
         F.sum("unique_vehicles").alias("total_vehicles"), F.sum("farebox_per_day").alias("total_farebox"),
         F.avg("trips_per_day").alias("avg_trips_per_day"), F.avg("farebox_per_day").alias("avg_farebox_per_day"),
         F.avg(PERCENT_COLUMN).alias("avg_credit_card_percent"), F.avg(SHARED_COLUMN).alias("avg_shared_trips"))
-    return (t.select("*", _ratio_if_positive("total_trips", "total_vehicles").alias("trips_per_vehicle"),
-                     _ratio_if_positive("total_trips", "total_drivers").alias("trips_per_driver"))
+    return (t.select("*", F.try_divide("total_trips", "total_vehicles").alias("trips_per_vehicle"),
+                     F.try_divide("total_trips", "total_drivers").alias("trips_per_driver"))
             .orderBy("month_year"))
 
 

@@ -41,7 +41,7 @@ def one_row_to_rows(row_df: DataFrame, entries: list[tuple[tuple[str, ...], Colu
 
 
 def count_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
+    return F.count_if(cond)
 
 
 def is_blank_text(c: Column) -> Column:

@@ -310,21 +310,11 @@ def line_fingerprint(prefix: str = "") -> Column:
     return F.sha2(F.to_json(F.array(*fields)), 256)
 
 
-# Bit layout of ids unique across batches: batch number, partition, row in partition.
-BATCH_BITS, PARTITION_BITS, ROW_BITS = 21, 16, 26
+def next_detail_ids(df: DataFrame, loaded: DataFrame | None, sort_cols: list[str], id_col: str = "detail_id") -> DataFrame:
+    """Add a unique long id above every id of ``loaded``, the lines stored so far.
 
-
-def batch_detail_ids(df: DataFrame, batch_no: int, sort_cols: list[str], id_col: str = "detail_id") -> DataFrame:
-    """Add a long id unique across batches: ``batch_no`` in the high bits, then
-    the partition index and the row's place in its partition.
-
-    Allows up to 2^21 batches, 2^16 partitions per batch and 2^26 rows per
-    partition. Rows are sorted inside partitions first, so a recomputed
-    partition gets the same ids.
+    Rows are sorted inside partitions first, so a recomputed partition gets the same ids.
     """
-    mono = F.monotonically_increasing_id()
-    part = F.shiftright(mono, 33)
-    row = mono.bitwiseAND(F.lit((1 << 33) - 1))
-    ident = (F.lit(batch_no).cast("long") * F.lit(1 << (PARTITION_BITS + ROW_BITS))
-             + part * F.lit(1 << ROW_BITS) + row)
-    return df.sortWithinPartitions(*sort_cols).withColumn(id_col, ident)
+    highest = None if loaded is None else loaded.agg(F.max(id_col)).first()[0]
+    start = 0 if highest is None else highest + 1
+    return df.sortWithinPartitions(*sort_cols).withColumn(id_col, F.monotonically_increasing_id() + F.lit(start).cast("long"))

@@ -24,15 +24,15 @@ from pyspark.sql import functions as F
 from kpiforge.functions import numeric as N
 from kpiforge.functions.calendar import month_name, year_month
 from kpiforge.functions.mappings import REPORT_STATE_REGIONS, invert_groups, lookup
-from kpiforge.operators.ranking import percent_rank_by
+from kpiforge.operators.ranking import rows_below
 
 MONEY_SUM = N.MONEY_SUM
 
 
 def _totals() -> list[Column]:
     return [
-        F.sum("amount").alias("total_sales"),
-        F.sum("profit").alias("total_profit"),
+        F.sum("amount").cast(MONEY_SUM).alias("total_sales"),
+        F.sum("profit").cast(MONEY_SUM).alias("total_profit"),
         F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"),
     ]
 
@@ -45,6 +45,15 @@ def _aov(sales="total_sales", orders="order_count") -> Column:
     return N.rounded_ratio(F.col(sales), F.col(orders), MONEY_SUM).alias("avg_order_value")
 
 
+def order_sums(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Line totals per order id (and ``keys``), under the names of the line columns.
+
+    Summing before a join on order ids leaves one row of each order, however many lines it has.
+    """
+    return lines.groupBy("order_id", *(keys or [])).agg(
+        F.sum("amount").alias("amount"), F.sum("profit").alias("profit"), F.sum(F.col("quantity").cast("bigint")).alias("quantity"))
+
+
 def _per_order(df: DataFrame, keys: list[str], extra: list[str] | None = None) -> DataFrame:
     """One row per (keys, order_id) with the order's line totals."""
     return (df.groupBy(*keys, "order_id", *(extra or []))
@@ -75,7 +84,7 @@ def kpi_totals(details: DataFrame) -> DataFrame:
 
 def avg_order_value(details: DataFrame) -> DataFrame:
     """One row: sales over distinct orders."""
-    t = details.agg(F.sum("amount").alias("s"), F.count_distinct("order_id").alias("n"))
+    t = details.agg(F.sum("amount").cast(MONEY_SUM).alias("s"), F.count_distinct("order_id").alias("n"))
     return t.select(N.rounded_ratio(F.col("s"), F.col("n"), MONEY_SUM).alias("avg_order_value"))
 
 
@@ -235,8 +244,8 @@ def customer_tier(spend: Column, tiers=CUSTOMER_TIERS, default=DEFAULT_TIER) ->
 def customer_totals(lines: DataFrame) -> DataFrame:
     """Per customer: orders, spend, profit and first and last order date."""
     return (lines.groupBy("customer_name")
-            .agg(F.count_distinct("order_id").alias("order_count"), F.sum("amount").alias("total_spend"),
-                 F.sum("profit").alias("total_profit"), F.min("order_date").alias("first_order_date"),
+            .agg(F.count_distinct("order_id").alias("order_count"), F.sum("amount").cast(MONEY_SUM).alias("total_spend"),
+                 F.sum("profit").cast(MONEY_SUM).alias("total_profit"), F.min("order_date").alias("first_order_date"),
                  F.max("order_date").alias("last_order_date")))
 
 
@@ -256,13 +265,16 @@ def segments_from_totals(t: DataFrame, tiers=CUSTOMER_TIERS, default_tier=DEFAUL
 
     The rank reads the totals several times, so a job passes them stored.
     """
-    ranked = percent_rank_by(t, "total_spend", "_pr", buckets=rank_buckets)
+    ranked = t.join(rows_below(t, "total_spend", rank_buckets), "total_spend", "left")
+    # Tenths of a percent of the other customers, halves rounded up in whole numbers.
+    others = F.greatest(F.col("_n") - 1, F.lit(1))
+    tenths = F.floor((2000 * F.col("_below") + others) / (2 * others))
     return (ranked.select(
         "customer_name", "order_count", "total_spend", "total_profit", "first_order_date", "last_order_date",
         F.datediff("last_order_date", "first_order_date").alias("customer_lifespan_days"),
         _aov("total_spend"),
         customer_tier(F.col("total_spend"), tiers, default_tier).alias("customer_tier"),
-        F.round(F.col("_pr") * 100, 1).alias("spend_percentile"))
+        (tenths / 10).alias("spend_percentile"))
         .orderBy(F.desc("total_spend"), "customer_name"))
 
 

@@ -49,8 +49,8 @@ MOBILITY_MONTHLY_SUMMARY = PANEL_CTE + f"""SELECT month_year, CAST(sum(trips_per
   CAST(sum(farebox_per_day) AS BIGINT) AS total_farebox, avg(trips_per_day) AS avg_trips_per_day,
   avg(farebox_per_day) AS avg_farebox_per_day, avg({_PCT}) AS avg_credit_card_percent,
   avg({_SHARED}) AS avg_shared_trips,
-  CASE WHEN sum(unique_vehicles) > 0 THEN sum(trips_per_day) / sum(unique_vehicles) END AS trips_per_vehicle,
-  CASE WHEN sum(unique_drivers) > 0 THEN sum(trips_per_day) / sum(unique_drivers) END AS trips_per_driver
+  sum(trips_per_day) / nullif(sum(unique_vehicles), 0) AS trips_per_vehicle,
+  sum(trips_per_day) / nullif(sum(unique_drivers), 0) AS trips_per_driver
 FROM panel GROUP BY month_year ORDER BY month_year"""
 
 MOBILITY_OVERVIEW = PANEL_CTE + """SELECT min(month_year) AS first_month, max(month_year) AS last_month,

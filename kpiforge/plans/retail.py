@@ -62,18 +62,20 @@ def cleaned_tables(spark: SparkSession, data_dir: str, loaded_at=None) -> tuple[
     return orders, details
 
 
-def enriched_lines(spark: SparkSession, data_dir: str, loaded_at=None) -> DataFrame:
-    orders, details = cleaned_tables(spark, data_dir, loaded_at)
-    return features.order_enriched(orders, details)
+def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched lines from one join of valid lines and cleaned orders, numbered afterwards."""
+    headers, lines = raw_inputs(spark, data_dir)
+    return features.enriched_valid_lines(rc.clean_orders(headers, F.lit(None)), lines)
 
 
 def _details(spark, data_dir):
     return cleaned_tables(spark, data_dir)[1]
 
 
-def _lines(spark, data_dir):
-    orders, details = cleaned_tables(spark, data_dir)
-    return features.order_lines(orders, details)
+def _orders_with_sums(spark, data_dir, keys=None):
+    """Cleaned orders with the sums of their lines: lines are summed first, so a bulk order joins as one row."""
+    headers, lines = raw_inputs(spark, data_dir)
+    return features.order_lines(rc.clean_orders(headers, F.lit(None)), rr.order_sums(rc.valid_lines(lines), keys))
 
 
 # ------------------------------------------------------------------ audits
@@ -227,11 +229,11 @@ def order_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ reports
 
 def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.kpi_totals(_details(spark, data_dir))
+    return rr.kpi_totals(_orders_with_sums(spark, data_dir))
 
 
 def avg_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.avg_order_value(_details(spark, data_dir))
+    return rr.avg_order_value(_orders_with_sums(spark, data_dir))
 
 
 def overall_profit_margin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +241,7 @@ def overall_profit_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.sales_by_state(_lines(spark, data_dir))
+    return rr.sales_by_state(_orders_with_sums(spark, data_dir))
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,15 +253,15 @@ def sales_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.monthly_sales_trend(_lines(spark, data_dir))
+    return rr.monthly_sales_trend(_orders_with_sums(spark, data_dir))
 
 
 def quarterly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.quarterly_sales(_lines(spark, data_dir))
+    return rr.quarterly_sales(_orders_with_sums(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.top_customers(_lines(spark, data_dir))
+    return rr.top_customers(_orders_with_sums(spark, data_dir))
 
 
 def subcategory_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,11 +277,11 @@ def sales_by_payment_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.top_cities(_lines(spark, data_dir))
+    return rr.top_cities(_orders_with_sums(spark, data_dir))
 
 
 def yearly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.yearly_sales(_lines(spark, data_dir))
+    return rr.yearly_sales(_orders_with_sums(spark, data_dir))
 
 
 def profitability_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,21 +289,21 @@ def profitability_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.sales_by_region(_lines(spark, data_dir))
+    return rr.sales_by_region(_orders_with_sums(spark, data_dir))
 
 
 def monthly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.monthly_kpi(_lines(spark, data_dir))
+    return rr.monthly_kpi(_orders_with_sums(spark, data_dir))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer view; the per-customer totals are stored once, because the
     distributed rank reads them several times."""
-    return rr.segments_from_totals(stored(rr.customer_totals(_lines(spark, data_dir)), "customer_totals"))
+    return rr.segments_from_totals(stored(rr.customer_totals(_orders_with_sums(spark, data_dir)), "customer_totals"))
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.product_performance(_details(spark, data_dir))
+    return rr.product_performance(_orders_with_sums(spark, data_dir, ["category", "sub_category"]))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,13 +315,13 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_monthly_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order month: HLL estimates of distinct customers and orders."""
-    return approximate.approx_monthly_uniques(_lines(spark, data_dir))
+    return approximate.approx_monthly_uniques(_orders_with_sums(spark, data_dir))
 
 
 def approx_customer_spend_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's exact spend and tier with an approximate spend
     percentile, found without a global sort of all customers."""
-    totals = stored(rr.customer_totals(_lines(spark, data_dir)), "customer_totals")
+    totals = stored(rr.customer_totals(_orders_with_sums(spark, data_dir)), "customer_totals")
     ranked = approximate.approx_percent_rank(totals, "total_spend", "approx_spend_percentile")
     return ranked.select("customer_name", "total_spend", rr.customer_tier(F.col("total_spend")).alias("customer_tier"),
                          "approx_spend_percentile")

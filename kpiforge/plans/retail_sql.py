@@ -219,7 +219,7 @@ _TIER = ("CASE WHEN total_spend >= 10000 THEN 'Platinum' WHEN total_spend >= 500
 CUSTOMER_SEGMENTS = CLEANED_CTES + f"""SELECT customer_name, order_count, total_spend, total_profit, first_order_date,
   last_order_date, CAST(last_order_date - first_order_date AS INTEGER) AS customer_lifespan_days,
   {per_count_sql('total_spend', 'order_count')} AS avg_order_value, {_TIER} AS customer_tier,
-  round(percent_rank() OVER (ORDER BY total_spend) * 100, 1) AS spend_percentile
+  ((2000 * (rank() OVER (ORDER BY total_spend) - 1) + greatest(count(*) OVER () - 1, 1)) // (2 * greatest(count(*) OVER () - 1, 1))) / 10.0 AS spend_percentile
 FROM ({_SEGMENTS_BASE})
 ORDER BY total_spend DESC, customer_name"""
 

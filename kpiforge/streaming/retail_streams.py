@@ -12,8 +12,8 @@ folder with overwrite, so a micro-batch replayed after a failure replaces its
 own output instead of adding to it. Together with the checkpoint this gives
 exactly-once tables.
 
-Cleaned orders are computed once over all headers and stored before the
-stream starts, so every micro-batch joins to stored rows.
+Orders are joined when a table is read, not when a line arrives: a line whose
+order is delivered later appears as soon as that order does.
 """
 
 from __future__ import annotations
@@ -46,23 +46,19 @@ def distinct_lines(stream: DataFrame) -> DataFrame:
     return stream.withColumn("line_fingerprint", rc.line_fingerprint()).dropDuplicates(["line_fingerprint"])
 
 
-def _clean_batch(batch: DataFrame, orders: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Cleaned lines of one micro-batch with ids unique across batches, and
-    the rejected rows with their reason."""
-    order_ids = orders.select(F.col("order_id").alias("_order_key"), F.lit(True).alias("_has_order"))
-    marked = (batch.withColumn("_reason", rc.line_rejection_reason())
-              .join(order_ids, rc.order_key() == F.col("_order_key"), "left").drop("_order_key"))
-    kept = rc.validate_lines(marked.where(F.col("_reason").isNull() & F.col("_has_order")),
-                             carry=["line_fingerprint", "loaded_date"])
-    cleaned = rc.batch_detail_ids(kept, batch_id, ["line_fingerprint"]).select(
+def _clean_batch(batch: DataFrame, batch_id: int, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Cleaned lines of one micro-batch, numbered above all earlier ones, and
+    the rejected rows with their reason. Whether a line has an order is asked
+    when the table is read, so that an order may come later than its lines."""
+    marked = batch.withColumn("reason", rc.line_rejection_reason())
+    kept = rc.validate_lines(marked.where("reason IS NULL"), carry=["line_fingerprint", "loaded_date"])
+    earlier = batch.sparkSession.read.parquet(f"{out_dir}/lines").where(F.col("batch_id") < batch_id) if batch_id else None
+    cleaned = rc.next_detail_ids(kept, earlier, ["line_fingerprint"]).select(
         *LINE_COLUMNS[:-1], F.col("loaded_date").cast("timestamp_ntz").alias("etl_loaded_at"))
-    rejected = marked.where(F.col("_reason").isNotNull() | F.col("_has_order").isNull()).select(
-        *ORDER_LINE_TEXT, "loaded_date", F.coalesce("_reason", F.lit("orphan")).alias("reason"))
-    return cleaned, rejected
+    return cleaned, marked.where("reason IS NOT NULL").select(*ORDER_LINE_TEXT, "loaded_date", "reason")
 
 
-def ingest_lines(stream: DataFrame, orders: DataFrame, out_dir: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
+def ingest_lines(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the cleaning stream: ``<out_dir>/lines`` gets the cleaned lines
     and ``<out_dir>/rejected`` the rejected rows, one folder per micro-batch.
 
@@ -71,7 +67,7 @@ def ingest_lines(stream: DataFrame, orders: DataFrame, out_dir: str, checkpoint:
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        cleaned, rejected = _clean_batch(batch, orders, batch_id)
+        cleaned, rejected = _clean_batch(batch, batch_id, out_dir)
         cleaned.write.mode("overwrite").parquet(f"{out_dir}/lines/batch_id={batch_id}")
         rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id={batch_id}")
         batch.unpersist()
@@ -81,9 +77,10 @@ def ingest_lines(stream: DataFrame, orders: DataFrame, out_dir: str, checkpoint:
     return writer.start()
 
 
-def ingested_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The cleaned line table written by :func:`ingest_lines`."""
-    return spark.read.parquet(f"{out_dir}/lines").select(*LINE_COLUMNS)
+def ingested_lines(spark: SparkSession, out_dir: str, orders: DataFrame) -> DataFrame:
+    """The cleaned line table written by :func:`ingest_lines`: all lines whose order is there by now."""
+    return spark.read.parquet(f"{out_dir}/lines").select(*LINE_COLUMNS).join(orders.select("order_id"), "order_id", "left_semi") \
+        .select(*LINE_COLUMNS)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -96,54 +93,23 @@ def run_to_end(query: StreamingQuery) -> None:
 
 # ------------------------------------------------------------------ monthly KPIs
 
-def _kpi_batch_writer(orders: DataFrame, out_dir: str):
-    spark = orders.sparkSession
+def order_sum_updates(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stream behind the monthly KPI table: ``<out_dir>/order_sums``
+    gets the line sums of each order, one folder per micro-batch.
 
+    A late line adds one small row, whatever month its order belongs to, and
+    no earlier result is read or rewritten.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        cleaned, rejected = _clean_batch(batch, orders, batch_id)
-        lines = features.order_lines(orders, cleaned).withColumn("year_month",
-                                                                 F.date_format("order_date", "yyyy-MM"))
-        lines.write.mode("overwrite").partitionBy("year_month").parquet(f"{out_dir}/lines/batch_id={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id={batch_id}")
-        # Months touched by this micro-batch: at most one per calendar month.
-        touched = [r[0] for r in lines.select("year_month").distinct().collect()]
-        if touched:
-            history = spark.read.parquet(f"{out_dir}/lines").where(
-                F.col("year_month").isin(touched) & (F.col("batch_id") <= batch_id))
-            (rr.monthly_kpi(history).withColumn("batch_id", F.lit(batch_id))
-             .write.mode("overwrite").parquet(f"{out_dir}/kpi_log/batch_id={batch_id}"))
-        batch.unpersist()
-
-    return write
-
+        lines = rc.validate_lines(batch.where(rc.line_rejection_reason().isNull()))
+        rr.order_sums(lines).write.mode("overwrite").parquet(f"{out_dir}/order_sums/batch_id={batch_id}")
 
-def monthly_kpi_updates(stream: DataFrame, orders: DataFrame, out_dir: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Start the stream that keeps the monthly KPI table current.
-
-    Each micro-batch stores its cleaned lines partitioned by order month, then
-    recomputes the KPIs of only the months it touched from every stored line
-    of those months, so late lines update old months and distinct counts stay
-    exact. The recomputed rows are appended to a KPI log; the current table
-    is the newest row per month (:func:`current_monthly_kpi`).
-    """
-    writer = (distinct_lines(stream).writeStream.foreachBatch(_kpi_batch_writer(orders, out_dir))
-              .option("checkpointLocation", checkpoint))
+    writer = distinct_lines(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-KPI_COLUMNS = ["order_year", "order_month", "month_name", "year_month", "total_sales", "total_profit",
-               "total_quantity", "order_count", "unique_customers", "profit_margin_pct", "avg_order_value"]
-
-
-def current_monthly_kpi(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The monthly KPI table: per month, the row of the latest micro-batch
-    that recomputed it."""
-    log = spark.read.parquet(f"{out_dir}/kpi_log")
-    fields = [c for c in KPI_COLUMNS if c not in ("order_year", "order_month")]
-    latest = F.max_by(F.struct(*fields), F.col("batch_id"))
-    return (log.groupBy("order_year", "order_month").agg(latest.alias("_k"))
-            .select("order_year", "order_month", *[F.col(f"_k.{c}").alias(c) for c in fields])
-            .orderBy("order_year", "order_month"))
+def current_monthly_kpi(spark: SparkSession, out_dir: str, orders: DataFrame) -> DataFrame:
+    """The monthly KPI table over all lines so far and all orders that are there by now."""
+    sums = spark.read.parquet(f"{out_dir}/order_sums").drop("batch_id")
+    return rr.monthly_kpi(features.order_lines(orders, sums))

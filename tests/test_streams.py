@@ -65,3 +65,14 @@ def test_kpi_stream_resumed_equals_monthly_kpi(spark, data_dir, tmp_path):
     expected = R.monthly_kpi(spark, data_dir)
     assert result.dtypes == expected.dtypes
     assert result.collect() == expected.collect()
+
+
+def test_lines_that_come_before_their_orders_appear_later(spark, data_dir, tmp_path):
+    from kpiforge.plans.streams import cleaned_orders
+    from kpiforge.streaming import retail_streams as rs
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    land(spark, data_dir, landing, loaded_years(spark, data_dir))
+    rs.run_to_end(rs.ingest_lines(rs.raw_line_stream(spark, landing), out, ckpt))
+    orders = cleaned_orders(spark, data_dir)
+    assert rs.ingested_lines(spark, out, orders.limit(0)).count() == 0
+    assert line_values(rs.ingested_lines(spark, out, orders)) == line_values(R.retail_clean_details(spark, data_dir))
