@@ -28,7 +28,7 @@ PROFILE_SIZE = 400
 FIT_ROWS = 20_000
 
 
-@lru_cache(maxsize=200_000)
+@lru_cache(maxsize=50_000)
 def grams(word: str) -> tuple[str, ...]:
     """The n-grams of a word with its ends marked."""
     word = f"_{word}_"
@@ -62,12 +62,12 @@ def fit_profiles(df: DataFrame, text: str = "text", label: str = "lang", fit_row
         labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * fit_rows / total))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        by_label: dict[str, Counter[str]] = {}
         for batch in batches:
-            by_label: dict[str, Counter[str]] = {}
             for row in batch.itertuples():
                 by_label.setdefault(row.label, Counter()).update(gram_counts(row.text))
-            yield pd.DataFrame([(lang, gram, n) for lang, counts in by_label.items() for gram, n in counts.items()],
-                               columns=["label", "gram", "n"])
+        for lang, counts in by_label.items():
+            yield pd.DataFrame({"label": lang, "gram": list(counts), "n": list(counts.values())})
 
     counted = labelled.mapInPandas(count, "label string, gram string, n long").groupBy("label", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("n"), "gram"))
