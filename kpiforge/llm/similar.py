@@ -13,7 +13,7 @@ not for each pair.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,7 @@ COMMON_SHINGLES = 200_000
 #: Members compared in one task; larger families are compared block by block.
 BLOCK_MEMBERS = 2_048
 
+#: Fewest bits of a parity bitmap; longer documents have more, so that theirs tell them apart as well.
 BITMAP_BITS = 1_024
 FACTOR, SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
 
@@ -106,10 +107,39 @@ def profiles(docs: DataFrame) -> DataFrame:
         profile, "id long, size long, digest binary, family long, prefix array<long>, bitmap binary")
 
 
-def far_apart(bitmap: np.ndarray, size: np.ndarray, one: int, others: np.ndarray | slice) -> np.ndarray:
-    """Which of the others surely miss the similarity: the sets differ in at least as many shingles as the bitmaps in bits."""
-    differing = np.bitwise_count(bitmap[others] ^ bitmap[one]).sum(axis=1, dtype=np.int64)
-    return 7 * np.maximum(differing, np.abs(size[others] - size[one])) > size[others] + size[one]
+class Bitmaps:
+    """Parity bitmaps of the members of a cell, compared by the narrower width of each two."""
+
+    def __init__(self, bitmaps: Sequence[bytes], size: np.ndarray):
+        self.size = size
+        self.width = np.fromiter(map(len, bitmaps), np.int64, len(bitmaps))
+        self.tables: dict[int, np.ndarray] = {}
+        for width in np.unique(self.width).tolist():
+            table = self.tables[width] = np.zeros((len(bitmaps), width // 8), np.uint64)
+            own, wider = (np.flatnonzero(self.width == w) for w in (width, 2 * width))
+            table[own] = joined(bitmaps, own, width)
+            # Slots are hashes modulo the width, so the halves of a bitmap add up to the one of half the width.
+            table[wider] = np.bitwise_xor(*np.hsplit(joined(bitmaps, wider, 2 * width), 2))
+
+    def near(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of the others that may have the similarity: sets differ in at least as many shingles as bitmaps in bits."""
+        total = self.size[others] + self.size[one]
+        alike = 7 * np.abs(self.size[others] - self.size[one]) <= total
+        others, total = others[alike], total[alike]
+        width = np.minimum(self.width[others], self.width[one])
+        differing = np.zeros(len(others), np.int64)
+        # Sets of similar sizes have bitmaps of one width, or of a width and its double.
+        for common in (self.width[one] // 2, self.width[one]):
+            at = np.flatnonzero(width == common)
+            if len(at):
+                table = self.tables[int(common)]
+                differing[at] = np.bitwise_count(table[others[at]] ^ table[one]).sum(axis=1, dtype=np.int64)
+        return others[7 * differing <= total]
+
+
+def joined(bitmaps: Sequence[bytes], members: np.ndarray, width: int) -> np.ndarray:
+    """The bitmaps of some members, all of one width, as rows of words."""
+    return np.frombuffer(b"".join(bitmaps[m] for m in members), np.uint64).reshape(-1, width // 8)
 
 
 def whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[tuple[int, int]]]]:
@@ -127,34 +157,30 @@ def whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame,
 
 
 def parity(own: np.ndarray) -> bytes:
-    """A bitmap of which hash slots hold an odd number of shingles."""
-    slots = np.bincount((own % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS) % 2
-    return np.packbits(slots.astype(np.uint8)).tobytes()
+    """A bitmap of which hash slots hold an odd number of shingles, with 3 to 6 slots for 4 shingles of a long document."""
+    slots = max(BITMAP_BITS, 1 << (3 * len(own) // 4).bit_length())
+    odd = np.bincount((own % np.uint64(slots)).astype(np.int64), minlength=slots) % 2
+    return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
-def joined_bitmaps(bitmaps: Iterable[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(bitmaps), np.uint64).reshape(-1, BITMAP_BITS // 64)
-
-
-def links_within(rows: pd.DataFrame, cells: list[tuple[int, int]], bits: np.ndarray, size: np.ndarray,
+def links_within(rows: pd.DataFrame, cells: list[tuple[int, int]], bitmaps: Sequence[bytes], size: np.ndarray,
                  similar: Callable[[int, int], bool]) -> pd.DataFrame:
     """Links between similar members of each cell, as many as connect all that are."""
-    node, group, links = rows.node.to_numpy(), np.arange(len(rows)), []
+    node, links = rows.node.to_numpy(), []
     for start, end in cells:
-        of_cell = group[start:end]
-        for one in range(start + 1, end):
-            others = start + np.flatnonzero(group[start:one] != group[one])
-            for other in others[~far_apart(bits, size, one, others)]:
-                if group[other] != group[one] and similar(one, other):
-                    of_cell[of_cell == group[other]] = group[one]
-                    links.append((node[one], node[other]))
+        group, known = np.arange(end - start), Bitmaps(bitmaps[start:end], size[start:end])
+        for one in range(1, end - start):
+            for other in known.near(one, np.flatnonzero(group[:one] != group[one])):
+                if group[other] != group[one] and similar(start + one, start + other):
+                    group[group == group[other]] = group[one]
+                    links.append((node[start + one], node[start + other]))
     return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
 
 def possible_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Links between members that their bitmaps don't keep apart."""
     for rows, cells in whole_cells(batches):
-        yield links_within(rows, cells, joined_bitmaps(rows.bitmap), rows["size"].to_numpy(), lambda one, other: True)
+        yield links_within(rows, cells, rows.bitmap.to_list(), rows["size"].to_numpy(), lambda one, other: True)
 
 
 def verified_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -167,7 +193,7 @@ def verified_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
             return 4 * shared >= 3 * (size[one] + size[other] - shared)
 
-        yield links_within(rows, cells, joined_bitmaps(map(parity, sets)), size, similar)
+        yield links_within(rows, cells, list(map(parity, sets)), size, similar)
 
 
 def in_cells(members: DataFrame) -> DataFrame:
