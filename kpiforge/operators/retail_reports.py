@@ -315,3 +315,62 @@ def kpi_summary(orders: DataFrame, details: DataFrame) -> DataFrame:
         _kpi_row("States Covered", F.col("st")),
     )))
     return d_rows.unionByName(o_rows)
+
+
+def retention_cohorts(orders: DataFrame) -> DataFrame:
+    """Per month of first order and each month since: how many of those customers order again, and their sales.
+
+    ``orders`` holds one row per order. Each cohort runs to the latest order
+    month of all orders, including months in which none of its customers order.
+    """
+    month = F.trunc("order_date", "month")
+    # One row per customer and month: a window over a customer then holds no more rows than the calendar has months.
+    active = orders.groupBy("customer_name", month.alias("month")).agg(F.sum("amount").alias("sales"))
+    first = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_name")))
+    months = (first.groupBy("cohort_month", _months_between("month", "cohort_month").alias("months_since"))
+              .agg(F.count("*").alias("customers"), F.sum("sales").alias("sales"), F.max("month").alias("month")))
+    cohorts = months.groupBy("cohort_month").agg(F.max("month").alias("last"), F.map_from_entries(F.collect_list(
+        F.struct("months_since", F.struct("customers", "sales")))).alias("months"))
+    latest = cohorts.withColumn("latest", F.max("last").over(Window.partitionBy()))
+    since = F.explode(F.sequence(F.lit(0), _months_between("latest", "cohort_month")))
+    at = lambda n: F.try_element_at("months", n)
+    return (latest.withColumn("months_since", since)
+            .select("cohort_month", "months_since", at(F.lit(0)).customers.alias("cohort_customers"),
+                    F.coalesce(at(F.col("months_since")).customers, F.lit(0)).alias("active_customers"),
+                    F.coalesce(at(F.col("months_since")).sales, F.lit(0)).cast(MONEY_SUM).alias("total_sales"))
+            .select("cohort_month", "months_since", "cohort_customers", "active_customers",
+                    N.percent_of(F.col("active_customers"), F.col("cohort_customers")).cast("decimal(5,2)").alias("retention_pct"),
+                    "total_sales")
+            .orderBy("cohort_month", "months_since"))
+
+
+def _months_between(later: str, earlier: str) -> Column:
+    return ((F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)).cast("int")
+
+
+def baskets(order_products: DataFrame) -> DataFrame:
+    """``basket, orders``: every set of products bought together, sorted, and how many orders have exactly that set."""
+    product = F.struct("category", "sub_category")
+    return (order_products.groupBy("order_id").agg(F.array_sort(F.collect_set(product)).alias("basket"))
+            .groupBy("basket").agg(F.count("*").alias("orders")))
+
+
+def product_pairs(baskets: DataFrame) -> DataFrame:
+    """Pairs of products in common orders, with their support and their lift over chance.
+
+    Equal baskets are counted before they are split into pairs, so the pairs
+    grow with the number of different baskets, not of orders.
+    """
+    basket = F.col("basket")
+    pairs = F.flatten(F.transform(basket, lambda a, at: F.transform(
+        F.slice(basket, at + 1, F.size(basket)), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    together = baskets.select(F.explode(pairs).alias("pair"), "orders").groupBy("pair.a", "pair.b").agg(F.sum("orders").alias("orders"))
+    single = baskets.select(F.explode("basket").alias("product"), "orders").groupBy("product").agg(F.sum("orders").alias("orders"))
+    n = baskets.select(F.sum("orders")).scalar()
+    one = single.select(F.col("product").alias("a"), F.col("orders").alias("orders_a"))
+    other = single.select(F.col("product").alias("b"), F.col("orders").alias("orders_b"))
+    return (together.where("a != b").withColumnRenamed("orders", "orders_together").join(one, "a").join(other, "b")
+            .select(F.col("a.category").alias("category_a"), F.col("a.sub_category").alias("sub_category_a"),
+                    F.col("b.category").alias("category_b"), F.col("b.sub_category").alias("sub_category_b"),
+                    "orders_a", "orders_b", "orders_together", (100.0 * F.col("orders_together") / n).alias("support_pct"),
+                    (F.col("orders_together").cast("double") * n / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))

@@ -132,3 +132,8 @@ def license_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_mobility_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return mob.describe_panel(cleaned_panel(spark, data_dir))
+
+
+def mobility_report_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """``n`` rows of the raw report as delivered; which ones is open."""
+    return raw_report(spark, data_dir).limit(n)

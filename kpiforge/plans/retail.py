@@ -325,3 +325,14 @@ def approx_customer_spend_percentiles(spark: SparkSession, data_dir: str) -> Dat
     ranked = approximate.approx_percent_rank(totals, "total_spend", "approx_spend_percentile")
     return ranked.select("customer_name", "total_spend", rr.customer_tier(F.col("total_spend")).alias("customer_tier"),
                          "approx_spend_percentile")
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first month order again in every later month."""
+    return rr.retention_cohorts(_orders_with_sums(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products of common orders; the baskets are stored once, because pairs, products and the total all read them."""
+    products = _orders_with_sums(spark, data_dir, ["category", "sub_category"])
+    return rr.product_pairs(stored(rr.baskets(products), "baskets"))

@@ -442,3 +442,27 @@ SELECT order_id, order_date, customer_name, state, city, last_loaded_date FROM (
 
 # Cleaned lines with profit above 0, without their surrogate id.
 PROFITABLE_LINES = CLEANED_CTES + "SELECT * FROM details WHERE profit > 0"
+
+CUSTOMER_RETENTION_COHORTS = CLEANED_CTES + """, bought AS (
+  SELECT customer_name, date_trunc('month', order_date)::DATE AS month, amount FROM lines),
+joined AS (SELECT customer_name, min(month) AS cohort_month FROM bought GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM joined GROUP BY 1),
+steps AS (SELECT cohort_month, cohort_customers, CAST(unnest(range(0, 1 + date_diff('month', cohort_month, (SELECT max(month) FROM bought)))) AS INTEGER)
+  AS months_since FROM sizes),
+sold AS (SELECT cohort_month, date_diff('month', cohort_month, month) AS months_since, count(DISTINCT customer_name) AS active, sum(amount) AS sales
+  FROM bought JOIN joined USING (customer_name) GROUP BY 1, 2)
+SELECT cohort_month, months_since, cohort_customers, coalesce(active, 0) AS active_customers,
+  CAST(round(CAST(100 * coalesce(active, 0) AS DECIMAL(18, 6)) / cohort_customers, 2) AS DECIMAL(5, 2)) AS retention_pct,
+  CAST(coalesce(sales, 0) AS DECIMAL(22, 2)) AS total_sales
+FROM steps LEFT JOIN sold USING (cohort_month, months_since) ORDER BY 1, 2"""
+
+PRODUCTS_BOUGHT_TOGETHER = CLEANED_CTES + """, bought AS (SELECT DISTINCT order_id, category, sub_category FROM lines),
+single AS (SELECT category, sub_category, count(*) AS n FROM bought GROUP BY ALL),
+pairs AS (SELECT a.category AS category_a, a.sub_category AS sub_category_a, b.category AS category_b, b.sub_category AS sub_category_b,
+    count(*) AS orders_together
+  FROM bought a JOIN bought b ON a.order_id = b.order_id AND (a.category, a.sub_category) < (b.category, b.sub_category) GROUP BY ALL)
+SELECT category_a, sub_category_a, category_b, sub_category_b, a.n AS orders_a, b.n AS orders_b, orders_together,
+  100.0::DOUBLE * orders_together / (SELECT count(DISTINCT order_id) FROM bought) AS support_pct,
+  orders_together::DOUBLE * (SELECT count(DISTINCT order_id) FROM bought) / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN single a ON a.category = category_a AND a.sub_category = sub_category_a
+JOIN single b ON b.category = category_b AND b.sub_category = sub_category_b"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.operators import changes, features, mobility, planning, quality, retail_cleaning as rc, retail_reports as rr
 from kpiforge.operators.quality import DataContractError
+from kpiforge.plans import mobility as mobility_jobs
 
 
 def test_counts_on_an_empty_table_are_zero(spark):
@@ -69,3 +70,10 @@ def test_enriched_line_by_hand(spark):
     assert (row["order_id"], row["customer_name"], row["order_date"]) == ("B-1", "Ann Lee", dt.date(2024, 2, 5))
     assert (row["profit_margin_pct"], row["revenue_per_unit"]) == (Decimal("-25.00"), Decimal("666.67"))
     assert (row["profit_flag"], row["order_value_segment"]) == ("Loss", "Mid Value")
+
+
+def test_preview_shows_raw_rows(spark, data_root):
+    path = f"{data_root}/odd"
+    shown = mobility_jobs.mobility_report_preview(spark, path, 7)
+    assert shown.count() == 7
+    assert shown.exceptAll(mobility_jobs.raw_report(spark, path)).count() == 0

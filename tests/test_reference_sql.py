@@ -57,6 +57,8 @@ CASES = {
     "customer_segments": (R.customer_segments, RS.CUSTOMER_SEGMENTS),
     "product_performance": (R.product_performance, RS.PRODUCT_PERFORMANCE),
     "kpi_summary": (R.kpi_summary, RS.KPI_SUMMARY),
+    "customer_retention_cohorts": (R.customer_retention_cohorts, RS.CUSTOMER_RETENTION_COHORTS),
+    "products_bought_together": (R.products_bought_together, RS.PRODUCTS_BOUGHT_TOGETHER),
     # fleet panel and reports
     "mobility_clean_monthly": (M.mobility_clean_monthly, MS.CLEANED_PANEL),
     "mobility_load_checked": (M.mobility_load_checked, MS.CLEANED_PANEL),
