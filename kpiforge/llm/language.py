@@ -8,44 +8,57 @@ of the profile where the language lacks it.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 
-#: Longest n-gram, and how many of them a profile holds.
-LONGEST = 3
+#: How many n-grams of one to three letters a profile holds.
 PROFILE_SIZE = 400
 
 #: Labelled rows that profiles are learned from; more rows move the ranks no further.
 FIT_ROWS = 20_000
 
+#: Stands for the start and the end of a word.
+EDGE = ord("_")
 
-@lru_cache(maxsize=50_000)
-def grams(word: str) -> tuple[str, ...]:
-    """The n-grams of a word with its ends marked."""
-    word = f"_{word}_"
-    return tuple(word[at:at + n] for n in range(1, LONGEST + 1) for at in range(len(word) - n + 1) if n > 1 or at)
+#: An n-gram is one number, its characters in 21 bits each, so that numbers sort as texts do.
+BITS = 21
 
 
-def gram_counts(text: str | None) -> Counter[str]:
-    counts: Counter[str] = Counter()
-    for word, n in Counter(WORD.findall((text or "").lower())).items():
-        for gram in grams(word) if len(word) < 100 else grams.__wrapped__(word):
-            counts[gram] += n
-    return counts
+@cache
+def letters() -> np.ndarray:
+    """Whether each character is part of a word."""
+    return np.fromiter((c.isalnum() and not c.isdecimal() for c in map(chr, range(0x110000))), bool, 0x110000)
 
 
-def ranked(counts: Counter[str]) -> list[str]:
-    """The most frequent n-grams in order; ties in alphabetical order."""
-    return sorted(counts, key=lambda gram: (-counts[gram], gram))[:PROFILE_SIZE]
+def packed(gram: str) -> int:
+    return sum(ord(c) << BITS * (2 - at) for at, c in enumerate(gram))
+
+
+def unpacked(gram: int) -> str:
+    return "".join(chr(c) for at in (2, 1, 0) if (c := gram >> BITS * at & (1 << BITS) - 1))
+
+
+def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams within the words of a text, in order, and how often each occurs."""
+    marks = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le"), np.uint32)
+    marks = np.where(letters()[marks], marks, EDGE).astype(np.int64)
+    marks = marks[np.append(True, (marks[1:] != EDGE) | (marks[:-1] != EDGE))]
+    inner = marks != EDGE
+    pairs = (marks[:-1] << 2 * BITS) + (marks[1:] << BITS)
+    return np.unique(np.concatenate([marks[inner] << 2 * BITS, pairs, (pairs[:-1] + marks[2:])[inner[1:-1]]]), return_counts=True)
+
+
+def summed(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of several texts, and how often each occurs in all of them."""
+    found, at = np.unique(np.concatenate([own for own, _ in counts]), return_inverse=True)
+    return found, np.bincount(at, np.concatenate([n for _, n in counts]), len(found)).astype(np.int64)
 
 
 def fit_profiles(df: DataFrame, text: str = "text", label: str = "lang", fit_rows: int = FIT_ROWS) -> dict[str, list[str]]:
@@ -62,12 +75,12 @@ def fit_profiles(df: DataFrame, text: str = "text", label: str = "lang", fit_row
         labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * fit_rows / total))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        by_label: dict[str, Counter[str]] = {}
+        by_label: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for row in batch.itertuples():
-                by_label.setdefault(row.label, Counter()).update(gram_counts(row.text))
-        for lang, counts in by_label.items():
-            yield pd.DataFrame({"label": lang, "gram": list(counts), "n": list(counts.values())})
+            for lang, texts in batch.groupby("label").text:
+                by_label[lang] = summed([*map(gram_counts, texts), *([by_label[lang]] if lang in by_label else [])])
+        for lang, (found, n) in by_label.items():
+            yield pd.DataFrame({"label": lang, "gram": [unpacked(gram) for gram in found.tolist()], "n": n})
 
     counted = labelled.mapInPandas(count, "label string, gram string, n long").groupBy("label", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("n"), "gram"))
@@ -77,15 +90,29 @@ def fit_profiles(df: DataFrame, text: str = "text", label: str = "lang", fit_row
     return profiles
 
 
-def nearest(text: str | None, places: dict[str, dict[str, int]]) -> tuple[str, float]:
-    """The language of the least out-of-place distance, and how near it is, from 0 to 1."""
-    own = ranked(gram_counts(text))
-    if not own or not places:
-        return UNDETERMINED, 0.0
-    distance = {lang: sum(abs(place - known.get(gram, place + PROFILE_SIZE)) for place, gram in enumerate(own))
-                for lang, known in places.items()}
-    best = min(distance, key=lambda lang: (distance[lang], lang))
-    return best, 1 - distance[best] / (PROFILE_SIZE * len(own))
+class Places:
+    """The places of n-grams in the profiles of all languages."""
+
+    def __init__(self, profiles: dict[str, list[str]]):
+        self.languages = sorted(profiles)
+        self.grams = np.unique(np.array([packed(gram) for profile in profiles.values() for gram in profile], np.int64))
+        # The last row stands for n-grams that no language has.
+        self.places = np.full((len(self.grams) + 1, len(profiles)), -1)
+        for at, lang in enumerate(self.languages):
+            self.places[np.searchsorted(self.grams, [packed(gram) for gram in profiles[lang]]), at] = np.arange(len(profiles[lang]))
+
+    def nearest(self, text: str | None) -> tuple[str, float]:
+        """The language of the least out-of-place distance, and how near it is, from 0 to 1."""
+        found, n = gram_counts(text)
+        own = found[np.argsort(-n, kind="stable")[:PROFILE_SIZE]]
+        if not len(own) or not len(self.grams):
+            return UNDETERMINED, 0.0
+        at = np.searchsorted(self.grams, own)
+        at[self.grams[np.minimum(at, len(self.grams) - 1)] != own] = len(self.grams)
+        known = self.places[at]
+        distance = np.where(known < 0, PROFILE_SIZE, np.abs(known - np.arange(len(own))[:, None])).sum(axis=0)
+        best = int(distance.argmin())
+        return self.languages[best], 1 - float(distance[best]) / (PROFILE_SIZE * len(own))
 
 
 def identify(df: DataFrame, profiles: dict[str, list[str]], text: str = "text",
@@ -96,12 +123,12 @@ def identify(df: DataFrame, profiles: dict[str, list[str]], text: str = "text",
     the language that comes first in the alphabet. Each task judges its own
     rows, so nothing is shuffled.
     """
-    places = {lang: {gram: place for place, gram in enumerate(profile)} for lang, profile in profiles.items()}
+    places = Places(profiles)
 
     @F.pandas_udf("language string, score double")
     def judged(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([nearest(text, places) for text in batch], columns=["language", "score"])
+            yield pd.DataFrame([places.nearest(text) for text in batch], columns=["language", "score"])
 
     found = "_".join(["judged", *df.columns])
     return (df.withColumn(found, judged(F.col(text)))
