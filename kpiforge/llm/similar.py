@@ -14,6 +14,7 @@ not for each pair.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from kpiforge.session import stored
 
 SHINGLE_WORDS = 5
 
-#: Shingles that count as common, most frequent first: a bound on what is sent to every task. The rest are rare.
+#: Most shingles that count as common, the most frequent ones: a bound on what is sent to every task. The rest are rare.
 COMMON_SHINGLES = 200_000
 
 #: Members compared in one task; larger families are compared block by block.
@@ -71,11 +72,15 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *held]), return_counts=True)
         return pd.DataFrame({"shingle": values[counts > 1].view(np.int64), "n": counts[counts > 1]})
 
-    rows = (docs.select("text").mapInPandas(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas())
-    values, counts = rows.shingle.to_numpy(np.int64).view(np.uint64), rows.n.to_numpy(np.int64)
+    counts = stored(docs.select("text").mapInPandas(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+                    .withColumn("level", F.floor(8 * F.log2("n"))), "repeated-shingles")
+    # Whole levels of frequency, from the highest down, as long as they keep to the bound.
+    levels = counts.groupBy("level").count().orderBy(F.desc("level")).collect()
+    within = [row.level for row, total in zip(levels, accumulate(row["count"] for row in levels)) if total <= COMMON_SHINGLES]
+    rows = counts.where(F.col("level") >= within[-1] if within else F.lit(False)).select("shingle", "n").toPandas()
+    values = rows.shingle.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(values)
-    return values[order], counts[order]
+    return values[order], rows.n.to_numpy(np.int64)[order]
 
 
 def profiles(docs: DataFrame) -> DataFrame:
