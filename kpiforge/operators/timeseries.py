@@ -125,7 +125,8 @@ def seasonal_index(window: DataFrame, trend: DataFrame, panel: DataFrame) -> Dat
     divided by the mean of the series' monthly means.
 
     The trend is the unclipped fit; a series of two rows or fewer uses the
-    mean trips of the whole series instead.
+    mean trips of the whole series instead. The index of a series without any
+    trips is NULL.
     """
     series_mean = panel.groupBy(SERIES).agg(F.avg("trips_per_day").alias("_mean"))
     fitted = F.expm1(F.col("intercept") + F.col("raw_slope") * F.col("x"))
@@ -135,7 +136,7 @@ def seasonal_index(window: DataFrame, trend: DataFrame, panel: DataFrame) -> Dat
                       (F.col("trips_per_day") / F.greatest(level, F.lit(1.0))).alias("_ratio")))
     monthly = ratios.groupBy(SERIES, "month").agg(F.avg("_ratio").alias("_m"))
     norm = monthly.groupBy(SERIES).agg(F.avg("_m").alias("_mm"))
-    return monthly.join(norm, SERIES).select(SERIES, "month", (F.col("_m") / F.col("_mm")).alias("seasonal_index"))
+    return monthly.join(norm, SERIES).select(SERIES, "month", F.try_divide("_m", "_mm").alias("seasonal_index"))
 
 
 LATEST_FIELDS = ["month_year", "trips_per_day", "farebox_per_day", "unique_drivers", "vehicles_per_day",

@@ -112,13 +112,45 @@ def latest_series_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts.latest_ratios(mobility_jobs.checked_panel(spark, data_dir))
 
 
+def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validated fleet panel, parsed and checked once for all the steps that read it."""
+    return stored(mobility_jobs.checked_panel(spark, data_dir), "fleet-panel")
+
+
 def trend_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
-    _, trend, season, latest, _ = fleet_calibration(mobility_jobs.checked_panel(spark, data_dir))
+    _, trend, season, latest, _ = fleet_calibration(stored_panel(spark, data_dir))
     return pl.trend_forecast(latest, trend, season, horizon)
 
 
+def held_out_forecasts(panel: DataFrame, months: int = HORIZON) -> tuple[DataFrame, DataFrame]:
+    """Training rows, and forecast beside actual trips for the rows in the last ``months`` months of each series.
+
+    Everything a forecast uses comes from the series' earlier rows. Series
+    without any have no forecast; months without a row are not forecast.
+    """
+    ends = ts.latest_rows(panel).select(ts.SERIES, F.add_months("last_month_year", -months).alias("training_end"))
+    split = panel.join(ends, ts.SERIES)
+    training = split.where("month_year <= training_end").drop("training_end")
+    _, trend, season, latest, _ = fleet_calibration(training)
+    held = (split.where("month_year > training_end").join(latest.select(ts.SERIES, "last_month_year"), ts.SERIES)
+            .select(ts.SERIES, "month_year", "trips_per_day", F.months_between("month_year", "last_month_year").cast("int").alias("step")))
+    forecasts = pl.forecast_steps(held.select(ts.SERIES, "step"), latest, trend, season)
+    return training, held.join(forecasts.drop("month_year"), [ts.SERIES, "step"])
+
+
+def series_forecast_backtest(spark: SparkSession, data_dir: str, months: int = HORIZON, root: str | None = None) -> DataFrame:
+    """How far the trend forecast was off in the last months of each fleet series.
+
+    The forecast and actual trips of each held-out month are kept as table ``held_out_forecasts``.
+    """
+    training, forecasts = held_out_forecasts(stored_panel(spark, data_dir), months)
+    forecasts = Warehouse(spark, root, "planning").save(forecasts, "held_out_forecasts")
+    return (training.groupBy(ts.SERIES).agg(F.count("*").alias("training_rows")).join(pl.forecast_errors(forecasts), ts.SERIES)
+            .select(ts.SERIES, "training_rows", "held_out_rows", "mae", "bias", "wape_pct"))
+
+
 def _capacity(spark, data_dir, horizon=HORIZON, scenarios=None):
-    panel = mobility_jobs.checked_panel(spark, data_dir)
+    panel = stored_panel(spark, data_dir)
     _, trend, season, latest, ratios = fleet_calibration(panel)
     forecast = pl.trend_forecast(latest, trend, season, horizon)
     return panel, pl.capacity_what_if(forecast, latest, ratios, tables.mobility_policies(spark, data_dir), scenarios)

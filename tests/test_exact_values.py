@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kpiforge.operators import changes, features, mobility, planning, quality, retail_cleaning as rc, retail_reports as rr
 from kpiforge.operators.quality import DataContractError
 from kpiforge.plans import mobility as mobility_jobs
+from kpiforge.plans import planning as planning_jobs
 
 
 def test_counts_on_an_empty_table_are_zero(spark):
@@ -77,3 +78,22 @@ def test_preview_shows_raw_rows(spark, data_root):
     shown = mobility_jobs.mobility_report_preview(spark, path, 7)
     assert shown.count() == 7
     assert shown.exceptAll(mobility_jobs.raw_report(spark, path)).count() == 0
+
+
+def test_held_out_months_are_forecast_from_earlier_ones(spark):
+    def errors(last_trips):
+        # 24 even months, a gap of two, then held-out months; a new series has nothing to learn from.
+        rows = [("Taxi", dt.date(2020 + at // 12, at % 12 + 1, 1), 100 if at < 24 else last_trips) for at in range(38) if at not in (24, 25)]
+        rows += [("New", dt.date(2023, 1, 1), 5)] + [("Idle", dt.date(2021 + at // 12, at % 12 + 1, 1), 0) for at in range(18)]
+        panel = spark.createDataFrame(rows, "license_class string, month_year date, trips_per_day long")
+        for name in ("farebox_per_day", "unique_drivers", "vehicles_per_day", "avg_minutes_per_trip", "avg_hours_per_day_per_vehicle", "trips_per_day_shared"):
+            panel = panel.withColumn(name, F.lit(1))
+        training, forecasts = planning_jobs.held_out_forecasts(panel)
+        assert {r.license_class: r["count"] for r in training.groupBy("license_class").count().collect()} == {"Taxi": 24, "Idle": 6}
+        return {r.license_class: r for r in planning.forecast_errors(forecasts).collect()}
+
+    found = errors(110)
+    assert set(found) == {"Taxi", "Idle"}
+    assert tuple(found["Taxi"])[1:] == pytest.approx((12, 10, -10, 100 * 10 / 110))
+    assert tuple(found["Idle"])[1:] == (12, 0, 0, None)
+    assert errors(80)["Taxi"].bias == pytest.approx(20)
