@@ -63,6 +63,24 @@ def test_repeated_chunks_leave_later_documents(spark):
     assert lines.remove_repeated_chunks(documents(spark, [])).count() == 0
 
 
+def test_repeated_passages_leave_whole(spark):
+    passages = [[" ".join(words(100 * n + at, 4)) for at in range(n)] for n in range(2, 12) for _ in range(3)]
+    texts = ["\n".join([f"a{at}", *own, f"b{at}"]) for at, own in enumerate(passages)]
+    texts += ["\n".join([f"c{at}", *own, f"d{at}"]) for at, own in enumerate(passages)] + ["\n".join(own) + "\n\n" for own in passages]
+    rows = lines.remove_repeated_chunks(documents(spark, texts)).orderBy("doc_id").collect()
+    n = len(passages)
+    assert [row.text for row in rows[n:]] == [f"c{at}\nd{at}" for at in range(n)] + [""] * n
+    assert all(row.removed_chunks == 1 for row in rows[n:])
+
+
+def test_repeated_passages_of_odd_rows(spark):
+    # One key with different texts, missing keys, runs of equal lines, and blank lines that many texts have.
+    rows = [(1, "a\nb\nc"), (1, "x\ny\na\nb"), (None, "k\nl"), (2, "k\nl\nm"), (3, "r\nr\nr"), (4, "p\n\n\nq"), (5, "s\n\n\nt"), (6, "\n\nq")]
+    left = lines.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(row.doc_id, row.text) for row in left.collect()} in (
+        {*rows[:1], (1, "x\ny\n"), rows[2], (2, "m"), *rows[4:]}, {(1, "c"), *rows[1:3], (2, "m"), *rows[4:]})
+
+
 def test_chunks_join_to_the_text(spark):
     docs = documents(spark, [*ODD[1:], "a\n\n\nb\r\nc\n"])
     assert docs.where(F.array_join(lines.chunks(F.col("text")), "") != F.col("text")).count() == 0
