@@ -1,12 +1,15 @@
 """Licence scans by canonical digests.
 
-Case, punctuation, copyright lines and equivalent spellings don't change a
-licence. Texts are brought to one canonical form, and their digests are looked
-up among those of known licence texts.
+Case, punctuation, line breaks, copyright notices and equivalent spellings don't
+change a licence. Texts are brought to one canonical form, and their digests are
+looked up among those of known licence texts.
 """
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,69 +19,68 @@ EQUIVALENT = {
     "organisation": "organization", "noninfringement": "non infringement",
     "favour": "favor", "copyright owner": "copyright holder", "recognised": "recognized", "authorised": "authorized",
     "v": "version", "v2": "version 2", "v3": "version 3", "gpl": "gnu general public license",
-    "creative commons": "cc", "attribution noncommercial": "by nc", "and or": "or",
+    "creative commons": "cc", "attribution noncommercial": "by nc", "and or": "or", "https": "http",
 }
 
-#: Known licence texts and the short notices that stand for a licence.
-KNOWN_TEXTS = {
-    "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        """MIT License
-
-Copyright (c) <year> <copyright holders>
-
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-persons to whom the Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
-Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
-"""],
-    "ISC": ["""ISC License
-
-Copyright (c) <year> <owner>
-
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
-provided that the above copyright notice and this permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
-ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
-THIS SOFTWARE.
-"""],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Released under the Apache License, Version 2.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "Licensed under the GNU General Public License, version 3."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."],
+#: Words that a licence goes on with after a copyright notice. They end the notice where no line break does.
+AFTER_NOTICE = ["permission is hereby granted", "permission to use", "redistribution and use", "everyone is permitted", "licensed under",
+                "released under", "this work is", "this program", "this library", "this software"]
+
+#: A copyright notice in canonical text: the word with (c), a year or a placeholder, and the owners' names.
+NOTICE = r"(?m)(?<![^ \n])copyright (?:c|\d{4}|year|yyyy)(?= |$).{0,1000}?(?=(?: (?:" + "|".join(AFTER_NOTICE) + r")(?= |$))|$)"
+
+#: What licences are called in notices such as "Licensed under the MIT License".
+CALLED = {
+    "MIT": ["the MIT License", "MIT"],
+    "ISC": ["the ISC License", "ISC"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "Apache-2.0"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "the GNU GPL v3", "GPL-3.0"],
+    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
 }
 
+#: Headings that short licences have or lack.
+HEADINGS = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+}
+
+
+def known_texts() -> dict[str, list[str]]:
+    """Short notices and whole texts of every licence, in the forms in which they are handed on."""
+    known = {name: [f"{verb} {called}." for called in names for verb in (
+        "Released under", "Licensed under", "This work is licensed under", "Distributed under")] for name, names in CALLED.items()}
+    for file in files("kpiforge.llm").joinpath("license_texts").iterdir():
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        # Long licences often end before the advice on how to apply them, and lists of conditions have numbers or bullets.
+        forms = {text, re.sub(r"(?s)(END OF TERMS AND CONDITIONS).*", r"\1", text)}
+        if name in HEADINGS:
+            forms |= {re.sub(r"(?m)^ *\d\. ", "* ", text)}
+            forms |= {f"{heading}\n\n{form}" for heading in HEADINGS[name] for form in forms}
+        known[name] += sorted(forms)
+    return known
 
-def canonical_lines(text: Column) -> Column:
-    """The canonical form of a text, line by line: lower-case words in single spaces, without copyright lines."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*$", "")
-    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
-    return F.regexp_replace(plain, r"(?m)^ | $", "")
 
+#: Known licence texts and the short notices that stand for a licence.
+KNOWN_TEXTS = known_texts()
+
+
+def canonical(text: Column, breaks: str = "") -> Column:
+    """Lower-case words in single spaces, in common spellings and without copyright notices.
 
-def spelled_alike(text: Column) -> Column:
-    """Equivalent spellings replaced in canonical text."""
+    Line breaks count as spaces, or stay between two spaces where ``breaks`` is a line break.
+    """
+    plain = F.regexp_replace(F.replace(F.lower(text), F.lit("©"), F.lit(" copyright c ")), rf"[^\p{{L}}\p{{N}}{breaks}]+", " ")
+    plain = F.replace(plain, F.lit("copyright copyright c"), F.lit("copyright c"))
+    plain = F.concat(F.lit(" "), F.replace(plain, F.lit("\n"), F.lit(" \n ")) if breaks else plain, F.lit(" "))
     for spelling, common in EQUIVALENT.items():
-        text = F.trim(F.replace(F.concat(F.lit(" "), text, F.lit(" ")), F.lit(f" {spelling} "), F.lit(f" {common} ")))
-    return text
+        plain = F.replace(plain, F.lit(f" {spelling} "), F.lit(f" {common} "))
+    return F.when(plain.contains("copyright "), F.regexp_replace(plain, NOTICE, "")).otherwise(plain)
 
 
 def digest(text: Column) -> Column:
-    """Digest of canonical text, whatever its line breaks."""
-    return F.sha2(spelled_alike(F.trim(F.regexp_replace(text, r"\s+", " "))), 256)
+    """Digest of canonical text."""
+    return F.sha2(F.trim(F.regexp_replace(text, " {2,}", " ")), 256)
 
 
 def scan_licenses(df: DataFrame, known: dict[str, list[str]] = KNOWN_TEXTS, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -91,16 +93,13 @@ def scan_licenses(df: DataFrame, known: dict[str, list[str]] = KNOWN_TEXTS, key:
     """
     spark = df.sparkSession
     listed = spark.createDataFrame([(name, own) for name, texts in known.items() for own in texts], "name string, own string")
-    digests = F.broadcast(listed.groupBy(digest(canonical_lines(F.col("own"))).alias("digest")).agg(F.min("name").alias("name")))
-
-    plain = df.select(F.col(key).alias("id"), canonical_lines(F.coalesce(F.col(text), F.lit(""))).alias("plain"))
-    # Only texts and lines that speak of a licence or a warranty can be one.
-    speaking = r"licen[cs]e|warrant|permission"
-    lines = F.filter(F.split("plain", "\n"), lambda line: line.rlike(speaking))
-    whole = F.when(F.col("plain").rlike(speaking), F.array(F.struct(F.lit(True).alias("whole"), F.col("plain").alias("own"))))
-    parts = F.concat(F.coalesce(whole, F.array().cast("array<struct<whole: boolean, own: string>>")),
-                     F.transform(lines, lambda line: F.struct(F.lit(False).alias("whole"), line.alias("own"))))
-    found = (plain.select("id", F.explode_outer(parts).alias("part")).withColumn("digest", digest(F.col("part.own")))
+    digests = F.broadcast(listed.groupBy(digest(canonical(F.col("own"))).alias("digest")).agg(F.min("name").alias("name")))
+
+    own = F.coalesce(F.col(text), F.lit(""))
+    plain = df.select(F.col(key).alias("id"), canonical(own).alias("plain"), F.split(canonical(own, "\n"), "\n").alias("lines"))
+    parts = F.concat(F.array(F.struct(F.lit(True).alias("whole"), F.col("plain").alias("own"))),
+                     F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"), line.alias("own"))))
+    found = (plain.select("id", F.explode(parts).alias("part")).withColumn("digest", digest(F.col("part.own")))
              .join(digests, "digest", "left"))
     return found.groupBy("id").agg(
         F.min(F.when(F.col("part.whole"), F.col("name"))).alias("license"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -137,14 +138,27 @@ def test_contamination_matches_a_direct_search(spark):
 
 
 def test_licences_by_canonical_text(spark):
-    mit = licenses.KNOWN_TEXTS["MIT"][2]
+    mit = next(text for text in licenses.KNOWN_TEXTS["MIT"] if text.startswith("MIT License"))
     texts = [mit.upper().replace("\n", "  "), mit.replace("<year>", "2020").replace("LIABLE", "Liable"), "Text.\n released under the MIT LICENCE!\nMore.",
              "We talk of the MIT License here.", None, ""]
     rows = licenses.scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
-    assert [row.license for row in rows] == [None, "MIT", None, None, None, None]
+    assert [row.license for row in rows] == ["MIT", "MIT", None, None, None, None]
     assert [row.notices for row in rows[2:]] == [["MIT"], [], [], []]
 
 
+def test_whole_licences_at_any_width(spark):
+    names, texts = [], []
+    for name, known in licenses.KNOWN_TEXTS.items():
+        # An invented owner stands for the placeholders.
+        whole = re.sub(r"<year> <[\w ]+>", "2021-2023 Ann Example and others", max(known, key=len))
+        for width in (60, 70, 79, 100, 120, 10**6):
+            names.append(name)
+            texts.append(textwrap.fill(whole, width))
+    assert {"MIT", "ISC"} <= set(names)
+    rows = licenses.scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.license for row in rows] == names
+
+
 @pytest.mark.parametrize("key", ["one", "two"])
 def test_pseudonyms_keep_format_and_stay_linked(spark, key):
     # Invented numbers: a card with a right check digit, the same with a wrong one, and others of each format.
