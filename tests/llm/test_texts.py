@@ -154,9 +154,10 @@ def test_whole_licences_at_any_width(spark):
         for width in (60, 70, 79, 100, 120, 10**6):
             names.append(name)
             texts.append(textwrap.fill(whole, width))
-    assert {"MIT", "ISC"} <= set(names)
-    rows = licenses.scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
-    assert [row.license for row in rows] == names
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(names)
+    rows = licenses.scan_licenses(documents(spark, [*texts, "Text.\nReleased under CC0"])).orderBy("doc_id").collect()
+    assert [row.license for row in rows] == [*names, None]
+    assert rows[-1].notices == ["CC0-1.0"]
 
 
 @pytest.mark.parametrize("key", ["one", "two"])
