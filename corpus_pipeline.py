@@ -10,9 +10,12 @@ from kpiforge.session import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents written in one of the languages that labelled documents teach."""
+    """Documents written in one of the languages that labelled documents teach; without labels, all that have letters."""
     jobs.use_text_batches(spark)
-    judged = language.identify(docs, language.fit_profiles(docs), language="_language", score="_score")
+    profiles = language.fit_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language.identify(docs, profiles, language="_language", score="_score")
     return judged.where(F.col("_language") != language.UNDETERMINED).select(docs.columns)
 
 

@@ -21,8 +21,8 @@ UNDETERMINED = "und"
 #: How many n-grams of one to three letters a profile holds.
 PROFILE_SIZE = 400
 
-#: Labelled rows that profiles are learned from; more rows move the ranks no further.
-FIT_ROWS = 20_000
+#: Distinct texts of each language that its profile is learned from; more texts move the ranks no further.
+FIT_TEXTS = 5_000
 
 #: Stands for the start and the end of a word.
 EDGE = ord("_")
@@ -61,18 +61,23 @@ def summed(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return found, np.bincount(at, np.concatenate([n for _, n in counts]), len(found)).astype(np.int64)
 
 
-def fit_profiles(df: DataFrame, text: str = "text", label: str = "lang", fit_rows: int = FIT_ROWS) -> dict[str, list[str]]:
+def fit_profiles(df: DataFrame, text: str = "text", label: str = "lang", fit_texts: int = FIT_TEXTS) -> dict[str, list[str]]:
     """Profiles of all languages that label rows of ``df``.
 
-    They come from about ``fit_rows`` labelled rows, picked by a hash of their
-    text; all of them where there are fewer. Rows without text or label are
-    left out, and an empty table gives no profiles.
+    Each comes from about ``fit_texts`` distinct texts of its language, picked
+    by their hash; from all of them where there are no more. Rows without text
+    or label are left out, and an empty table gives no profiles.
     """
     labelled = df.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(
-        F.col(text).alias("text"), F.col(label).alias("label"))
-    total = labelled.count()
-    if total > fit_rows:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * fit_rows / total))
+        F.col(text).alias("text"), F.col(label).alias("label"), F.xxhash64(F.col(text)).alias("name"))
+    texts = {row.label: row.n for row in labelled.groupBy("label").agg(F.approx_count_distinct("name", 0.02).alias("n")).collect()}
+    # The counts are estimates: up to a tenth more than the number asked for, all texts are taken.
+    large = {own: fit_texts / n for own, n in texts.items() if n > 1.1 * fit_texts}
+    if large:
+        shares = df.sparkSession.createDataFrame(list(large.items()), "label string, share double")
+        labelled = (labelled.join(F.broadcast(shares), "label", "left")
+                    .where(F.col("share").isNull() | (F.pmod("name", F.lit(1 << 40)) < F.col("share") * (1 << 40))))
+    labelled = labelled.groupBy("label", "name").agg(F.first("text").alias("text")).select("text", "label")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         by_label: dict[str, tuple[np.ndarray, np.ndarray]] = {}

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from kpiforge.llm import bpe, components, contamination, jobs, language, licenses, lines, private, similar
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, id long, node long"
@@ -52,6 +53,20 @@ def test_languages(spark, data_root):
     assert language.fit_profiles(documents(spark, [])) == {}
 
 
+def test_rare_languages_are_learned_whole(spark):
+    common = [(f"the {' '.join(words(at, 3))}", "en") for at in range(900)]
+    rows = [*common, *[("same same", "en")] * 900, ("zzz qqq", "rare"), ("zzz xxx", "rare")]
+    profiles = language.fit_profiles(spark.createDataFrame(rows, "text string, lang string"), fit_texts=50)
+    assert {"q", "x", "z"} <= set(profiles["rare"])
+    # A text that many rows copy counts once.
+    assert profiles["en"].index("the") < 20 and "ame" not in profiles["en"][:20]
+
+
+def test_texts_stay_where_no_language_is_known(spark):
+    docs = documents(spark, ["some text", "12", None]).withColumn("lang", F.lit(None).cast("string"))
+    assert [row.text for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == ["some text"]
+
+
 def test_repeated_chunks_leave_later_documents(spark):
     passage = "\n".join(" ".join(words(at, 8)) for at in range(12))
     texts = [f"one\n{passage}\nend", f"other start\nof two\n{passage}", passage, None, "", "single", "single", f"{passage}\n\n"]
