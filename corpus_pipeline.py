@@ -9,6 +9,11 @@ from kpiforge.llm import bpe, contamination, jobs, language, lines, similar
 from kpiforge.session import stored
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """Stored rows with a unique number ``_row``, as ``doc_id`` can be missing or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents written in one of the languages that labelled documents teach; without labels, all that have letters."""
     jobs.use_text_batches(spark)
@@ -28,16 +33,18 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of every group of near duplicates."""
+    """The first row of every group of near duplicates, whatever its ``doc_id``."""
     jobs.use_text_batches(spark)
-    kept = similar.similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = numbered(docs, "rows-to-compare")
+    kept = similar.similar_documents(rows, key="_row").where("_row = component_id").select("_row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no window of a benchmark text."""
-    hit = contamination.contaminated_words(docs, jobs.table(spark, data_dir, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti")
+    rows = numbered(docs, "rows-to-search")
+    found = contamination.contaminated_words(rows.select(F.col("_row").alias("doc_id"), "text"), jobs.table(spark, data_dir, "benchmark"))
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

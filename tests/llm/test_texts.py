@@ -125,6 +125,17 @@ def test_similar_documents_match_all_pairs(spark):
     assert similar.similar_documents(documents(spark, [])).count() == 0
 
 
+def test_stages_keep_rows_with_missing_and_repeated_ids(spark, tmp_path):
+    one, other, third, item = (" ".join(words(at, 30)) for at in range(200, 204))
+    rows = [(None, one), (1, other), (1, other), (1, f"{other} more"), (None, third), (2, one), (None, item), (3, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    left = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert sorted(row.text for row in left.collect()) == sorted([one, other, third, item])
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.drop_benchmark_texts(spark, docs, str(tmp_path))
+    assert sorted(row.text for row in clean.collect()) == sorted(text for _, text in rows if text != item)
+
+
 def test_large_families_meet_block_by_block(spark, monkeypatch):
     members = spark.range(10).select(F.lit(1).alias("hub"), F.col("id").alias("node"))
     monkeypatch.setattr(similar, "BLOCK_MEMBERS", 3)
