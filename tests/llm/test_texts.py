@@ -198,6 +198,26 @@ def test_pseudonyms_keep_format_and_stay_linked(spark, key):
     assert "ann" not in rows[3] and rows[4:] == [None, "", texts[6]]
 
 
+def test_pseudonyms_of_many_formats(spark):
+    # Invented or documentation values; each stands in a sentence whose words stay.
+    values = {
+        "+1 415-555-0132": r"\+1 \d{3}-\d{3}-\d{4}", "(415) 555-0132": r"\(\d{3}\) \d{3}-\d{4}", "+44 20 7946 0958": r"\+44 \d\d \d{4} \d{4}",
+        "3782 822463 10005": r"\d{4} \d{6} \d{5}", "378282246310005": r"\d{15}", "31/12/1999": r"\d\d/\d\d/\d{4}", "12/31/1999": r"\d\d/\d\d/\d{4}",
+        "31.12.1999": r"\d\d\.\d\d\.\d{4}", "1999/12/31": r"\d{4}/\d\d/\d\d", "DE89 3704 0044 0532 0130 00": r"DE\d\d( \d{4}){4} \d\d",
+        "GB82WEST12345698765432": r"GB\d\dWEST\d{14}", "2001:db8::8a2e:370:7334": r"([0-9a-f]{4}:){7}[0-9a-f]{4}",
+    }
+    wrong = ["378282246310006", "DE88 3704 0044 0532 0130 00", "31/31/1999", "+33 1 23", "12:30:45", "std::dec"]
+    texts = [f"Call {value} AND go." for value in [*values, *wrong]]
+    rows = private.pseudonymise(documents(spark, texts), "k").orderBy("doc_id").collect()
+    for (value, form), row in zip(values.items(), rows):
+        assert re.fullmatch(f"Call {form} AND go\\.", row.text) and value not in row.text and row.n_private == 1, (value, row.text)
+    assert [row.text for row in rows[len(values):]] == texts[len(values):]
+    numbers = [re.sub(r"\D", "", row.text) for row in rows]
+    assert numbers[0] == "1" + numbers[1] and numbers[3] == numbers[4] and int(rows[6].text[8:10]) > 12
+    account = rows[9].text[5:-8].replace(" ", "")
+    assert int("".join(str(int(mark, 36)) for mark in account[4:] + account[:4])) % 97 == 1
+
+
 def test_the_permutation_hits_every_value_once(spark):
     pairs = spark.range(27 * 11).select(private.feistel(F.floor(F.col("id") / 11), F.col("id") % 11, 27, 11, "k", "test").alias("to"))
     assert pairs.distinct().count() == 27 * 11
