@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiforge.llm import bpe, contamination, language, licenses, lines, private, similar, urls, vectors
+from kpiforge.llm import bpe, contamination, language, licenses, lines, mixing, private, runs, search, similar, urls, vectors
 
 #: Vocabulary file of the encoding job, in the folder that ``TOKENIZER_DIR`` names.
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -100,3 +100,41 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = PSEUD
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document stands in windows of the benchmark texts."""
     return contamination.contaminated_words(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark text best, by the terms they share."""
+    use_text_batches(spark)
+    return search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number and digest of the periodic runs of every document, its run of most periods, and the digest of its collapsed text.
+
+    Of runs with equally many periods, the first counts, then the one of the
+    shortest period. Documents without runs have none, hence NULL columns.
+    """
+    use_text_batches(docs.sparkSession)
+    found = runs.collapse_runs(docs.select("doc_id", "text"))
+    # Compared as fractions, without division.
+    fuller = lambda a, b: F.when(b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a)
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), fuller)
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return (found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def cycled_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
+    """``source, weight``: 1, 2, 3 and again from 1, for the sources in the order of their names, NULL last."""
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
+    return docs.select("source").distinct().select("source", (F.pmod(place - 1, F.lit(cycle)) + 1).alias("weight"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, repeats counted."""
+    docs = table(spark, data_dir, "documents")
+    mix = mixing.mix_sources(docs, cycled_weights(docs))
+    return (mix.groupBy("doc_id", "own", "copy", "source", "size", "source_size", "target").agg(F.sum("n_words").alias("taken"))
+            .select("doc_id", "size", "source_size", "target", "taken"))
