@@ -2,70 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from kpiforge.llm import bpe, contamination, jobs, language, lines, similar
-from kpiforge.session import stored
-
-
-def numbered(docs: DataFrame, name: str) -> DataFrame:
-    """Stored rows with a unique number ``_row``, as ``doc_id`` can be missing or repeated."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), name)
-
-
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents written in one of the languages that labelled documents teach; without labels, all that have letters."""
-    jobs.use_text_batches(spark)
-    profiles = language.fit_profiles(docs)
-    if not profiles:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = language.identify(docs, profiles, language="_language", score="_score")
-    return judged.where(F.col("_language") != language.UNDETERMINED).select(docs.columns)
-
+from functools import partial
 
-def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages of several lines that an earlier one has; those of nothing else go."""
-    left = lines.remove_repeated_chunks(docs)
-    changed = F.col("removed_chunks") > 0
-    return (left.where(~changed | (F.trim("text") != ""))
-            .withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns))
-
-
-def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first row of every group of near duplicates, whatever its ``doc_id``."""
-    jobs.use_text_batches(spark)
-    rows = numbered(docs, "rows-to-compare")
-    kept = similar.similar_documents(rows, key="_row").where("_row = component_id").select("_row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
-
-
-def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no window of a benchmark text."""
-    rows = numbered(docs, "rows-to-search")
-    found = contamination.contaminated_words(rows.select(F.col("_row").alias("doc_id"), "text"), jobs.table(spark, data_dir, "benchmark"))
-    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
-
-
-def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with the packed token ids of their text."""
-    jobs.use_text_batches(spark)
-    encoded = bpe.encode(docs, jobs.word_vocabulary())
-    return encoded.withColumn("n_tokens", bpe.token_count(F.col("token_ids")))
+from pyspark.sql import DataFrame, SparkSession
 
+from kpiforge.llm import jobs, stages
+from kpiforge.session import stored_alone
 
 STAGES = [
-    ("language identification", keep_known_languages),
-    ("line deduplication", remove_repeated_lines),
-    ("near duplicates", keep_one_of_similar),
-    ("benchmark decontamination", drop_benchmark_texts),
-    ("encoding", encode_texts),
+    ("language identification", stages.keep_known_languages),
+    ("line deduplication", stages.remove_repeated_lines),
+    ("near duplicates", stages.keep_one_of_similar),
+    ("benchmark decontamination", stages.drop_benchmark_texts),
+    ("encoding", stages.encode_texts),
 ]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents of a data folder; each reads what the one before has written."""
+    """All stages over the documents of a data folder; each reads what the one before has written, and nothing else is left."""
     docs = jobs.table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        docs = stored_alone(partial(stage, spark, docs, data_dir), name.replace(" ", "-"))
     return docs

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.kpiforge.output.dir"
 
+#: Folders that ``stored`` has written for the result that ``stored_alone`` is computing, if any.
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
+
 
 def output_root(spark: SparkSession, root: str | None = None) -> str:
     """Root folder for written tables, CSV files and manifests.
@@ -52,4 +57,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     base = checkpoint_root(spark) or output_root(spark)
     path = f"{base.rstrip('/')}/kpiforge-stored/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if (steps := _steps.get()) is not None:
+        steps.append(path)
     return spark.read.parquet(path)
+
+
+def stored_alone(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store the DataFrame that ``make`` returns, then delete all tables that ``make`` stored on the way.
+
+    The result must not be read together with DataFrames that ``make`` left
+    elsewhere, as their tables are gone.
+    """
+    outer = _steps.get()
+    steps: list[str] = []
+    token = _steps.set(steps)
+    try:
+        df = make()
+        _steps.set(outer)
+        return stored(df, name)
+    finally:
+        _steps.reset(token)
+        for path in steps:
+            remove_own(path)
+
+
+def remove_own(path: str) -> None:
+    """Delete a folder that this run has written, on whatever file system it is."""
+    spark = SparkSession.active()
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
