@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiforge.llm.expressions import ascii_lower, let, small_or_shuffled
+from kpiforge.llm.expressions import ascii_lower, let, numbered, small_or_shuffled
 from kpiforge.session import stored
 
 WINDOW_WORDS = 10
@@ -47,7 +47,7 @@ def phrase_places(words: Column, phrase: Column, start: Column) -> Column:
 
 
 def contaminated_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id, n_words, n_hit, n_items, items_sha256, contaminated, n_near_items`` for every document.
+    """``doc_id, n_words, n_hit, n_items, items_sha256, contaminated, n_near_items`` for every row of ``docs``.
 
     A window is ten consecutive words of a benchmark text, or the whole of a
     shorter one. ``n_hit`` counts the document's words inside any occurrence of
@@ -55,8 +55,13 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``items_sha256`` digests their ids, sorted as strings and joined by commas.
     ``n_near_items`` counts texts whose two rarest terms of some window stand at
     their distance, exact or not. NULL and texts without words hit nothing.
+    Each row is a document of its own, also where ``doc_id`` is NULL or repeated.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return contaminated_rows(numbered(docs.select("doc_id", "text"), "row"), benchmark).drop("row")
+
+
+def contaminated_rows(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """What ``contaminated_words`` finds for documents with a unique whole number ``row``; other columns but ``text`` stay."""
     items = stored(benchmark.select(F.col("item_id").cast("string").alias("item"), words_of(F.col("text")).alias("words"))
                    .where("size(words) > 0").distinct().withColumn("phrase", F.monotonically_increasing_id()), "benchmark-words")
     terms = stored(items.select(F.explode("words").alias("term")).distinct(), "benchmark-terms")
@@ -66,23 +71,26 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     marks = stored(anchors(items.select(F.col("phrase").alias("item"), "words"), frequency), "benchmark-anchors")
 
     rare = small_or_shuffled(stored(marks.select("term").distinct(), "anchor-terms"))
-    postings = stored(docs.select("doc_id", F.posexplode(words_of(F.col("text"))).alias("at", "term")).join(rare, "term"), "postings")
+    postings = stored(docs.select("row", F.posexplode(words_of(F.col("text"))).alias("at", "term")).join(rare, "term"), "postings")
     aligned = (postings.join(small_or_shuffled(marks), "term")
-               .groupBy("doc_id", F.col("item").alias("phrase"), (F.col("at") - F.col("place")).alias("start")).count())
+               .groupBy("row", F.col("item").alias("phrase"), (F.col("at") - F.col("place")).alias("start")).count())
     # A window of one word has one anchor, every other window two.
     alignments = (aligned.join(items, "phrase").where((F.col("count") > 1) | (F.size("words") == 1))
-                  .select("doc_id", "item", "start", F.col("words").alias("phrase")))
+                  .select("row", "item", "start", F.col("words").alias("phrase")))
     near = stored(alignments, "alignments")
+    # Few documents have alignments; only their texts are moved.
+    searched = docs.select("row", "text").join(small_or_shuffled(stored(near.select("row").distinct(), "aligned-documents")), "row")
 
-    checked = (docs.join(near.groupBy("doc_id").agg(F.collect_set(F.struct("item", "start", "phrase")).alias("alignments")), "doc_id")
-               .select("doc_id", "alignments", let(words_of(F.col("text")), lambda words: F.transform("alignments", lambda a: F.struct(
+    checked = (searched.join(near.groupBy("row").agg(F.collect_set(F.struct("item", "start", "phrase")).alias("alignments")), "row")
+               .select("row", "alignments", let(words_of(F.col("text")), lambda words: F.transform("alignments", lambda a: F.struct(
                    a.item.alias("item"), phrase_places(words, a.phrase, a.start).alias("places")))).alias("found")))
     exact = F.filter("found", lambda match: F.size(match.places) > 0)
-    hits = (checked.select("doc_id", F.size(F.array_distinct(F.col("alignments.item"))).cast("long").alias("n_near_items"), exact.alias("exact"))
-            .select("doc_id", "n_near_items", F.size(F.array_distinct(F.flatten("exact.places"))).cast("long").alias("n_hit"),
+    hits = (checked.select("row", F.size(F.array_distinct(F.col("alignments.item"))).cast("long").alias("n_near_items"), exact.alias("exact"))
+            .select("row", "n_near_items", F.size(F.array_distinct(F.flatten("exact.places"))).cast("long").alias("n_hit"),
                     F.array_sort(F.array_distinct("exact.item")).alias("items")))
-    return (docs.select("doc_id", F.size(words_of(F.col("text"))).cast("long").alias("n_words")).join(hits, "doc_id", "left")
-            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+    kept = [name for name in docs.columns if name != "text"]
+    return (docs.select(*kept, F.size(words_of(F.col("text"))).cast("long").alias("n_words")).join(small_or_shuffled(stored(hits, "contaminated-documents")), "row", "left")
+            .select(*kept, "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
                     F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
                     F.coalesce(F.col("n_hit") > 0, F.lit(False)).alias("contaminated"),

@@ -34,7 +34,7 @@ BITS = 21
 @cache
 def letters() -> np.ndarray:
     """Whether each character is part of a word."""
-    return np.fromiter((c.isalnum() and not c.isdecimal() for c in map(chr, range(0x110000))), bool, 0x110000)
+    return np.fromiter((c.isalpha() for c in map(chr, range(0x110000))), bool, 0x110000)
 
 
 def packed(gram: str) -> int:

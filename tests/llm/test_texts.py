@@ -12,8 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-import corpus_pipeline
-from kpiforge.llm import bpe, components, contamination, jobs, language, licenses, lines, private, similar
+from kpiforge.llm import bpe, components, contamination, jobs, language, licenses, lines, private, similar, stages
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, id long, node long"
 
@@ -47,7 +46,7 @@ def test_languages(spark, data_root):
     held = language.held_out(F.col("doc_id"))
     judged = language.identify(docs.where(held), language.fit_profiles(docs.where(~held)))
     assert judged.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
-    odd = language.identify(documents(spark, [None, "", "12 !?", "the"]), {"en": ["t", "h", "e"], "fr": ["l", "a"]}).orderBy("doc_id").collect()
+    odd = language.identify(documents(spark, [None, "", "12 !? ½ ² ① Ⅷ", "the"]), {"en": ["t", "h", "e"], "fr": ["l", "a"]}).orderBy("doc_id").collect()
     assert [row.lang_pred for row in odd] == ["und", "und", "und", "en"]
     assert all(0 <= row.score <= 1 for row in odd)
     assert language.fit_profiles(documents(spark, [])) == {}
@@ -64,7 +63,7 @@ def test_rare_languages_are_learned_whole(spark):
 
 def test_texts_stay_where_no_language_is_known(spark):
     docs = documents(spark, ["some text", "12", None]).withColumn("lang", F.lit(None).cast("string"))
-    assert [row.text for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == ["some text"]
+    assert [row.text for row in stages.keep_known_languages(spark, docs, "").collect()] == ["some text"]
 
 
 def test_repeated_chunks_leave_later_documents(spark):
@@ -129,10 +128,10 @@ def test_stages_keep_rows_with_missing_and_repeated_ids(spark, tmp_path):
     one, other, third, item = (" ".join(words(at, 30)) for at in range(200, 204))
     rows = [(None, one), (1, other), (1, other), (1, f"{other} more"), (None, third), (2, one), (None, item), (3, item)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
-    left = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    left = stages.keep_one_of_similar(spark, docs, "")
     assert sorted(row.text for row in left.collect()) == sorted([one, other, third, item])
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    clean = corpus_pipeline.drop_benchmark_texts(spark, docs, str(tmp_path))
+    clean = stages.drop_benchmark_texts(spark, docs, str(tmp_path))
     assert sorted(row.text for row in clean.collect()) == sorted(text for _, text in rows if text != item)
 
 
@@ -163,6 +162,36 @@ def test_contamination_matches_a_direct_search(spark):
     assert contamination.contaminated_words(documents(spark, texts), benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_contamination_of_repeated_and_missing_ids(spark, tmp_path):
+    item = " ".join(words(9, 12))
+    rows = [(1, item), (1, "clean"), (1, item), (None, item), (None, None), (2, f"x {item}")]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.repartition(3).write.parquet(str(tmp_path / "docs"))
+    for own in (docs, spark.read.parquet(str(tmp_path / "docs"))):
+        found = contamination.contaminated_words(own, benchmark).select("doc_id", "n_words", "n_hit").collect()
+        assert sorted(map(tuple, found), key=str) == sorted([(1, 12, 12), (1, 1, 0), (1, 12, 12), (None, 12, 12), (None, 0, 0), (2, 13, 12)], key=str)
+
+
+def test_the_pipeline_leaves_clean_documents_and_no_other_tables(spark, tmp_path):
+    import corpus_pipeline
+    from kpiforge.session import checkpoint_root
+    one, other, item = (" ".join(words(at, 40)) for at in (300, 301, 302))
+    passage = "\n".join(" ".join(words(at, 6)) for at in range(310, 330))
+    texts = [one, one, f"{one} more", f"{other}\n{passage}\n", f"{passage}\n{' '.join(words(303, 90))}", f"see {item}", None, "12 !", "x y " * 20_000]
+    docs = documents(spark, texts).withColumn("row", F.lit("own"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    folder = os.path.join(checkpoint_root(spark).removeprefix("file:"), "kpiforge-stored")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    left = corpus_pipeline.run(spark, str(tmp_path))
+    assert left.columns == [*docs.columns, "token_ids", "n_tokens"]
+    rows = {row.doc_id: row for row in left.collect()}
+    assert sorted(rows) == [0, 3, 4, 8] and rows[3].text == texts[3] and rows[4].text == texts[4][len(passage) + 1:]
+    assert rows[8].n_chars == len(texts[8]) and all(row.n_tokens > 0 for row in rows.values())
+    assert len(set(os.listdir(folder)) - before) == len(corpus_pipeline.STAGES)
+
+
 def test_licences_by_canonical_text(spark):
     mit = next(text for text in licenses.KNOWN_TEXTS["MIT"] if text.startswith("MIT License"))
     texts = [mit.upper().replace("\n", "  "), mit.replace("<year>", "2020").replace("LIABLE", "Liable"), "Text.\n released under the MIT LICENCE!\nMore.",
