@@ -51,7 +51,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first row of every group of near duplicates, whatever its ``doc_id``; documents without words are in no group and stay."""
+    """One row of every group of near duplicates, whatever its ``doc_id``: the first in the files. Documents without words are in no group and stay."""
     jobs.use_text_batches(spark)
     return without(docs, lambda rows: similar.similar_documents(rows, key="row").where("row != component_id"), "repeated-documents")
 

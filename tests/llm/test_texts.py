@@ -187,7 +187,7 @@ def test_the_pipeline_leaves_clean_documents_and_no_other_tables(spark, tmp_path
     left = corpus_pipeline.run(spark, str(tmp_path))
     assert left.columns == [*docs.columns, "token_ids", "n_tokens"]
     rows = {row.doc_id: row for row in left.collect()}
-    assert sorted(rows) == [0, 3, 4, 8] and rows[3].text == texts[3] and rows[4].text == texts[4][len(passage) + 1:]
+    assert len(rows.keys() & {0, 1, 2}) == 1 and sorted(rows)[1:] == [3, 4, 8] and rows[3].text == texts[3] and rows[4].text == texts[4][len(passage) + 1:]
     assert rows[8].n_chars == len(texts[8]) and all(row.n_tokens > 0 for row in rows.values())
     assert len(set(os.listdir(folder)) - before) == len(corpus_pipeline.STAGES)
 
