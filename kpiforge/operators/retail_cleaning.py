@@ -15,16 +15,23 @@ Order lines
     Survivors are cast, standardised and kept only when a cleaned order
     carries their order id.
 
-Scale: the first row per key is taken with a hash aggregate of ``min`` over
-an ordered struct, and copies are collapsed with ``dropDuplicates``; both
-combine map-side, so a key or a group of copies holding a large share of the
-rows never lands whole in one task. The order check is a semi join, which
-adaptive execution splits when one order id (a bulk order) is hot.
+Outcomes
+    ``header_outcomes`` and ``line_outcomes`` sort all raw rows in one pass into
+    loaded, repeated and invalid ones. The cleaned tables, their quarantines
+    and the load log read that result, so raw rows are judged once.
+
+Scale: the first row per key is the ``min`` of an ordered struct, and copies
+are counted before they meet; both combine map-side, so a key or a group of
+copies holding a large share of the rows never lands whole in one task. The
+order check is a join on order ids, which adaptive execution splits when one
+of them (a bulk order) is hot.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions import numeric as N
@@ -34,6 +41,13 @@ from kpiforge.sources.tables import ORDER_HEADER_TEXT, ORDER_LINE_TEXT
 
 ROW_ID = "_row_id"
 
+# What becomes of a raw row, and the rejection reason of rows that only repeat another.
+LOADED, REPEATED, INVALID = "loaded", "repeated", "invalid"
+REPEATED_REASONS = ["duplicate_key", "exact_copy"]
+
+# Rows that one task numbers or repeats at a time.
+STRETCH_ROWS = 100_000
+
 # Maximum lengths of the cleaned tables' text columns.
 ORDER_ID_MAX = 20
 NAME_PLACE_MAX = 100
@@ -174,6 +188,31 @@ def classify_headers(headers: DataFrame) -> DataFrame:
             .select(*ORDER_HEADER_TEXT, "loaded_date", reason.alias("reason")))
 
 
+def _outcome() -> Column:
+    return (F.when(F.col("reason").isNull(), F.lit(LOADED))
+            .when(F.col("reason").isin(REPEATED_REASONS), F.lit(REPEATED)).otherwise(F.lit(INVALID)))
+
+
+def header_outcomes(headers: DataFrame) -> DataFrame:
+    """Every raw header row with ``reason``, ``n`` (always 1) and ``outcome``."""
+    return classify_headers(headers).select("*", F.lit(1).cast("long").alias("n"), _outcome().alias("outcome"))
+
+
+def loaded_orders(outcomes: DataFrame, loaded_at) -> DataFrame:
+    """The cleaned orders among the raw rows of :func:`header_outcomes`."""
+    return (outcomes.where(F.col("outcome") == LOADED)
+            .select(*_cleaned_header_columns(order_key(), F.lit(loaded_at))))
+
+
+def rejected_rows(outcomes: DataFrame) -> DataFrame:
+    """Raw rows that were not loaded, as often as delivered, with the reason."""
+    raw = [c for c in outcomes.columns if c not in ("n", "outcome", "reason")]
+    stretches = (outcomes.where(F.col("outcome") != LOADED)
+                 .withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(STRETCH_ROWS).cast("long")))))
+    times = F.sequence(F.col("_from") + 1, F.least(F.col("n"), F.col("_from") + STRETCH_ROWS))
+    return stretches.withColumn("_time", F.explode(times)).select(*raw, "reason")
+
+
 def rejected_headers(headers: DataFrame) -> DataFrame:
     """Raw header rows that do not become cleaned orders, with the reason."""
     return (classify_headers(headers)
@@ -275,29 +314,67 @@ def clean_details(lines: DataFrame, orders: DataFrame, loaded_at) -> DataFrame:
         "detail_id", *VALID_LINE_COLUMNS, F.lit(loaded_at).cast("timestamp_ntz").alias("etl_loaded_at"))
 
 
-def classify_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Every raw line row with ``reason`` (NULL when it becomes a cleaned line).
+def line_outcomes(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every different raw line of each loaded_date with ``reason``, ``n`` and ``outcome``.
 
-    Of each group of exact copies the row with the earliest loaded_date is the
-    one that is validated; the others are ``exact_copy``.
+    ``n`` is how many delivered rows the row stands for. Of all exact copies,
+    one of the earliest loaded_date is validated, alone in its row; the others
+    are ``exact_copy``. A NULL loaded_date counts as the latest.
     """
-    tagged = with_row_ids(lines)
-    chosen = (tagged
-              .groupBy(*ORDER_LINE_TEXT)
-              .agg(F.min(F.struct(F.col("loaded_date").isNull().alias("n"), "loaded_date", ROW_ID)).alias("_f"))
-              .select(F.col(f"_f.{ROW_ID}").alias(ROW_ID), F.lit(True).alias("_is_first")))
+    delivered = lines.groupBy(*ORDER_LINE_TEXT, "loaded_date").agg(F.count(F.lit(1)).alias("_n"))
+    # Copies are counted by now, so a line has one row for each day it was delivered.
+    earliest = Window.partitionBy(*ORDER_LINE_TEXT).orderBy(F.asc_nulls_last("loaded_date"))
+    first = F.row_number().over(earliest) == 1
+    part = lambda kept, n: F.struct(F.lit(kept).alias("kept"), n.cast("long").alias("n"))
+    split = F.when(F.col("_first"), F.array(part(True, F.lit(1)), part(False, F.col("_n") - 1))).otherwise(F.array(part(False, F.col("_n"))))
+    rows = (delivered.withColumn("_first", first).select(*ORDER_LINE_TEXT, "loaded_date", F.inline(split)).where("n > 0"))
     order_ids = orders.select(F.col("order_id").alias("_order_key"), F.lit(True).alias("_has_order"))
-    marked = (tagged.join(chosen, ROW_ID, "left")
-              .join(order_ids, order_key() == F.col("_order_key"), "left"))
-    reason = (F.when(F.col("_is_first").isNull(), F.lit("exact_copy"))
-              .otherwise(F.coalesce(_line_reason(),
-                                    F.when(F.col("_has_order").isNull(), F.lit("orphan")))))
-    return marked.select(*ORDER_LINE_TEXT, "loaded_date", reason.alias("reason"))
+    reason = (F.when(~F.col("kept"), F.lit("exact_copy"))
+              .otherwise(F.coalesce(_line_reason(), F.when(F.col("_has_order").isNull(), F.lit("orphan")))))
+    return (rows.join(order_ids, order_key() == F.col("_order_key"), "left")
+            .select(*ORDER_LINE_TEXT, "loaded_date", reason.alias("reason"), "n").withColumn("outcome", _outcome()))
+
+
+def loaded_details(outcomes: DataFrame, loaded_at) -> DataFrame:
+    """The cleaned lines among the raw rows of :func:`line_outcomes`, numbered from 1 without gaps.
+
+    ``outcomes`` is read twice, so it is passed stored.
+    """
+    return (dense_ids(outcomes.where(F.col("outcome") == LOADED), ORDER_LINE_TEXT, "detail_id")
+            .select("detail_id", *_cleaned_line_columns(), F.lit(loaded_at).cast("timestamp_ntz").alias("etl_loaded_at")))
+
+
+def dense_ids(df: DataFrame, identity: list[str], id_col: str) -> DataFrame:
+    """Number the rows from 1 without gaps, the same way however they are partitioned.
+
+    ``identity`` columns tell all rows apart. Rows are dealt by their hash into
+    stretches of bounded size; a first pass counts those, a second one numbers
+    the rows of each stretch and adds the rows of all before it.
+    """
+    place = F.shiftrightunsigned(F.xxhash64(*identity), 33)
+    stretches = max(1, -(-df.count() // STRETCH_ROWS))
+    dealt = df.withColumn("_place", place).withColumn("_stretch", F.shiftright(F.col("_place") * F.lit(stretches).cast("long"), 31))
+    before = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy("_stretch").count().select("_stretch", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    number = F.row_number().over(Window.partitionBy("_stretch").orderBy("_place", *identity))
+    return (dealt.withColumn(id_col, number).join(offsets, "_stretch").withColumn(id_col, F.col(id_col) + F.col("_before"))
+            .drop("_place", "_stretch", "_before"))
 
 
 def rejected_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Raw line rows that do not become cleaned lines, with the reason."""
-    return classify_lines(lines, orders).where(F.col("reason").isNotNull())
+    return rejected_rows(line_outcomes(lines, orders))
+
+
+def load_log(outcomes: dict[str, DataFrame]) -> DataFrame:
+    """Per table and delivery batch (one loaded_date): rows delivered, loaded, repeated and invalid, and the share of invalid ones."""
+    logs = []
+    for name, rows in outcomes.items():
+        counted = lambda outcome: F.sum(F.when(F.col("outcome") == outcome, F.col("n")).otherwise(0)).alias(f"{outcome}_rows")
+        logs.append(rows.groupBy("loaded_date").agg(F.sum("n").alias("delivered_rows"), *map(counted, (LOADED, REPEATED, INVALID)))
+                    .select(F.lit(name).alias("table_name"), "*"))
+    rate = N.percent_of(F.col("invalid_rows"), F.col("delivered_rows")).cast("decimal(5,2)")
+    return reduce(DataFrame.unionByName, logs).withColumn("error_rate_pct", rate)
 
 
 # ---------------------------------------------------------------- incremental loads

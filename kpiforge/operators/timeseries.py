@@ -35,7 +35,8 @@ SLOPE_LIMIT = 0.025
 
 def seasonal_base(lines: DataFrame) -> DataFrame:
     """Dense (category, sub_category, month) table of units, sales, profit,
-    selling price and unit cost, pooling all years.
+    selling price and unit cost, pooling all years. ``lines`` are order lines,
+    or their sums per order and product, with the order date.
 
     Months without sales get zero units and money. A price or cost that cannot
     be computed (no units) is filled with the median of the positive values of
@@ -43,7 +44,7 @@ def seasonal_base(lines: DataFrame) -> DataFrame:
     """
     observed = (lines.groupBy(*PRODUCT, F.month("order_date").alias("month"))
                 .agg(F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
-                     F.sum("amount").alias("sales"), F.sum("profit").alias("profit")))
+                     F.sum("amount").cast("decimal(22,2)").alias("sales"), F.sum("profit").cast("decimal(22,2)").alias("profit")))
     # A product has at most 12 observed months: gather them into a map and
     # expand to all 12, one pass over the line aggregate instead of a self-join.
     months = observed.groupBy(*PRODUCT).agg(F.map_from_entries(F.collect_list(F.struct(

@@ -29,9 +29,8 @@ TRAILING_ROWS = 36
 # ------------------------------------------------------------------ retail calibration
 
 def retail_calibration(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Seasonal base, product baseline and season index from the enriched lines."""
-    orders, details = retail_jobs.cleaned_tables(spark, data_dir)
-    lines = features.order_lines(orders, details)
+    """Seasonal base, product baseline and season index; lines are summed per order and product before they join orders."""
+    lines = retail_jobs.orders_with_sums(spark, data_dir, ts.PRODUCT)
     base = stored(ts.seasonal_base(lines), "seasonal_base")
     baseline = ts.product_baseline(base)
     season = ts.demand_season_index(base, baseline)
@@ -73,17 +72,26 @@ def unit_economics(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -
 
 def inventory_kpis(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
     base, baseline, policies, ledger = _ledger(spark, data_dir, horizon)
-    return pl.inventory_kpis(ledger, pl.unit_economics(ledger, baseline, policies), base)
+    return pl.inventory_kpis(pl.ledger_economics(ledger, baseline, policies), base)
 
 
 def distribution_summary(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
     """Spread of per-product inventory KPIs within each scenario."""
     base, baseline, policies, ledger = _ledger(spark, data_dir, horizon)
-    per_product = pl.inventory_kpis(ledger, pl.unit_economics(ledger, baseline, policies), base,
-                                    by=["scenario", *ts.PRODUCT])
+    per_product = pl.inventory_kpis(pl.ledger_economics(ledger, baseline, policies), base, by=["scenario", *ts.PRODUCT])
     return pl.distribution_summary(per_product, ["scenario"], pl.INVENTORY_METRICS)
 
 
+def inventory_policy_grid(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
+    """Inventory KPIs of every product under every pair of stock cover and replenishment level, the most profitable one marked."""
+    base, baseline, season = retail_calibration(spark, data_dir)
+    grid = pl.policy_grid(tables.retail_policies(spark, data_dir))
+    ledger = pl.inventory_backtest(base, baseline, season, grid, horizon)
+    kpis = pl.inventory_kpis(pl.ledger_economics(ledger, baseline, grid), base, by=["scenario", *ts.PRODUCT])
+    named = kpis.join(grid.select("scenario", "inventory_cover", "replenishment_multiplier"), "scenario")
+    return pl.chosen_policy(named).select(*ts.PRODUCT, "inventory_cover", "replenishment_multiplier", *pl.INVENTORY_METRICS, "chosen")
+
+
 # ------------------------------------------------------------------ fleet calibration
 
 def fleet_calibration(panel: DataFrame, n: int = TRAILING_ROWS):
@@ -192,14 +200,19 @@ def mobility_manifest(panel: DataFrame, horizon: int, scenarios: list[str]) -> D
                 F.array(*[F.lit(s) for s in scenarios]).cast("array<string>").alias("scenarios"))
 
 
+def _names(policies: DataFrame, scenarios: list[str] | None) -> list[str]:
+    """Names of the chosen scenarios; fails on one that has no policy."""
+    return pl.scenario_names(pl.chosen_policies(policies, scenarios), scenarios)
+
+
 def source_manifest(spark: SparkSession, data_dir: str, horizon: int = HORIZON,
                     retail_scenarios: list[str] | None = None, mobility_scenarios: list[str] | None = None,
                     root: str | None = None) -> DataFrame:
     """One manifest record per planning input, also written as JSON files."""
     retail = retail_manifest(retail_jobs.enriched_lines(spark, data_dir), horizon,
-                             pl.scenario_names(tables.retail_policies(spark, data_dir), retail_scenarios))
+                             _names(tables.retail_policies(spark, data_dir), retail_scenarios))
     mobility = mobility_manifest(mobility_jobs.checked_panel(spark, data_dir), horizon,
-                                 pl.scenario_names(tables.mobility_policies(spark, data_dir), mobility_scenarios))
+                                 _names(tables.mobility_policies(spark, data_dir), mobility_scenarios))
     warehouse = Warehouse(spark, root, "planning")
     warehouse.write_json(retail, "retail_manifest")
     warehouse.write_json(mobility, "mobility_manifest")
@@ -238,10 +251,10 @@ def retail_inventory_scenarios(spark: SparkSession, data_dir: str, horizon: int
     season = ts.demand_season_index(base, baseline)
     ledger = warehouse.save(pl.inventory_backtest(base, baseline, season, policies, horizon, scenarios),
                             "inventory_ledger")
-    economics = pl.unit_economics(ledger, baseline, policies)
-    kpis = warehouse.save(pl.inventory_kpis(ledger, economics, base), "inventory_kpis")
-    per_product = pl.inventory_kpis(ledger, economics, base, by=["scenario", *ts.PRODUCT])
-    warehouse.write_csv(ledger.join(economics, ["scenario", *ts.PRODUCT, "step"]), "inventory_ledger")
+    rows = pl.ledger_economics(ledger, baseline, policies)
+    kpis = warehouse.save(pl.inventory_kpis(rows, base), "inventory_kpis")
+    per_product = pl.inventory_kpis(rows, base, by=["scenario", *ts.PRODUCT])
+    warehouse.write_csv(rows, "inventory_ledger")
     warehouse.write_csv(kpis, "inventory_kpis")
     warehouse.write_csv(pl.distribution_summary(per_product, ["scenario"], pl.INVENTORY_METRICS),
                         "inventory_distribution")

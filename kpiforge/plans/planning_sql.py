@@ -132,6 +132,19 @@ UNIT_ECONOMICS = _LEDGER_SQL + "\nSELECT * FROM economics"
 
 INVENTORY_KPIS = _LEDGER_SQL + "\n" + _inventory_kpis("scenario")
 
+# The same ledger under every pair of inventory cover and replenishment multiplier, all else being equal.
+INVENTORY_POLICY_GRID = _LEDGER_SQL.replace("WITH RECURSIVE ", """WITH RECURSIVE retail_policies AS (
+  SELECT inventory_cover || '/' || replenishment_multiplier AS scenario, 0.0::DOUBLE AS demand_change, inventory_cover,
+         0.0::DOUBLE AS price_change, 0.05::DOUBLE AS return_rate, replenishment_multiplier
+  FROM (SELECT DISTINCT inventory_cover FROM main.retail_policies)
+  CROSS JOIN (SELECT DISTINCT replenishment_multiplier FROM main.retail_policies)
+), """, 1) + f"""
+SELECT category, sub_category, inventory_cover, replenishment_multiplier, revenue, profit, units_sold, lost_units,
+  fill_rate_pct, return_rate_pct, avg_inventory, inventory_turns,
+  row_number() OVER (PARTITION BY category, sub_category
+                     ORDER BY round(profit, 2) DESC NULLS LAST, inventory_cover, replenishment_multiplier) = 1 AS chosen
+FROM ({_inventory_kpis("scenario, category, sub_category")}) JOIN retail_policies USING (scenario)"""
+
 _METRICS = ["revenue", "profit", "units_sold", "lost_units", "fill_rate_pct", "return_rate_pct",
             "avg_inventory", "inventory_turns"]
 

@@ -15,6 +15,7 @@ the same input writes the same tables.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +73,7 @@ def _details(spark, data_dir):
     return cleaned_tables(spark, data_dir)[1]
 
 
-def _orders_with_sums(spark, data_dir, keys=None):
+def orders_with_sums(spark, data_dir, keys=None):
     """Cleaned orders with the sums of their lines: lines are summed first, so a bulk order joins as one row."""
     headers, lines = raw_inputs(spark, data_dir)
     return features.order_lines(rc.clean_orders(headers, F.lit(None)), rr.order_sums(rc.valid_lines(lines), keys))
@@ -190,17 +191,21 @@ DETAIL_COMMENTS = {
 
 
 def write_cleaned_orders(headers: DataFrame, loaded_at, warehouse: Warehouse) -> DataFrame:
-    orders = warehouse.save(rc.clean_orders(headers, loaded_at), "cleaned_orders",
+    outcomes = warehouse.save(rc.header_outcomes(headers), "order_outcomes", partition_by=["outcome"],
+                              comment="Raw header rows by what became of them")
+    orders = warehouse.save(rc.loaded_orders(outcomes, loaded_at), "cleaned_orders",
                             comment="One valid order header per order id", column_comments=ORDER_COMMENTS)
-    warehouse.save(rc.rejected_headers(headers), "rejected_orders",
+    warehouse.save(rc.rejected_rows(outcomes), "rejected_orders",
                    comment="Raw header rows that did not become cleaned orders, with the reason")
     return orders
 
 
 def write_cleaned_details(lines: DataFrame, orders: DataFrame, loaded_at, warehouse: Warehouse) -> DataFrame:
-    details = warehouse.save(rc.clean_details(lines, orders, loaded_at), "cleaned_details",
+    outcomes = warehouse.save(rc.line_outcomes(lines, orders), "detail_outcomes", partition_by=["outcome"],
+                              comment="Raw line rows by what became of them")
+    details = warehouse.save(rc.loaded_details(outcomes, loaded_at), "cleaned_details",
                              comment="Valid order lines of cleaned orders", column_comments=DETAIL_COMMENTS)
-    warehouse.save(rc.rejected_lines(lines, orders), "rejected_details",
+    warehouse.save(rc.rejected_rows(outcomes), "rejected_details",
                    comment="Raw line rows that did not become cleaned lines, with the reason")
     return details
 
@@ -221,6 +226,21 @@ def retail_clean_details(spark: SparkSession, data_dir: str, loaded_at=None, roo
     return write_cleaned_details(lines, orders, stamp, warehouse)
 
 
+def retail_load_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Add this run's counts of every delivered batch to the load log, and return them.
+
+    The log keeps the entries of all runs, each with its ``run_id`` and the time ``logged_at``.
+    """
+    headers, lines = raw_inputs(spark, data_dir)
+    outcomes = {"raw_order_headers": rc.header_outcomes(headers),
+                "raw_order_lines": rc.line_outcomes(lines, rc.clean_orders(headers, F.lit(None)))}
+    run = uuid.uuid4().hex
+    log = Warehouse(spark, root, "retail").append(
+        rc.load_log(outcomes).select("*", F.lit(run).alias("run_id"), F.current_timestamp().alias("logged_at")), "load_log",
+        comment="Rows delivered, loaded, repeated and invalid in each batch, for every run")
+    return log.where(F.col("run_id") == run).drop("run_id", "logged_at")
+
+
 def order_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched order-line view over the cleaned tables."""
     return enriched_lines(spark, data_dir)
@@ -229,11 +249,11 @@ def order_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ reports
 
 def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.kpi_totals(_orders_with_sums(spark, data_dir))
+    return rr.kpi_totals(orders_with_sums(spark, data_dir))
 
 
 def avg_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.avg_order_value(_orders_with_sums(spark, data_dir))
+    return rr.avg_order_value(orders_with_sums(spark, data_dir))
 
 
 def overall_profit_margin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +261,7 @@ def overall_profit_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.sales_by_state(_orders_with_sums(spark, data_dir))
+    return rr.sales_by_state(orders_with_sums(spark, data_dir))
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,15 +273,15 @@ def sales_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.monthly_sales_trend(_orders_with_sums(spark, data_dir))
+    return rr.monthly_sales_trend(orders_with_sums(spark, data_dir))
 
 
 def quarterly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.quarterly_sales(_orders_with_sums(spark, data_dir))
+    return rr.quarterly_sales(orders_with_sums(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.top_customers(_orders_with_sums(spark, data_dir))
+    return rr.top_customers(orders_with_sums(spark, data_dir))
 
 
 def subcategory_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,11 +297,11 @@ def sales_by_payment_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.top_cities(_orders_with_sums(spark, data_dir))
+    return rr.top_cities(orders_with_sums(spark, data_dir))
 
 
 def yearly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.yearly_sales(_orders_with_sums(spark, data_dir))
+    return rr.yearly_sales(orders_with_sums(spark, data_dir))
 
 
 def profitability_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,21 +309,21 @@ def profitability_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.sales_by_region(_orders_with_sums(spark, data_dir))
+    return rr.sales_by_region(orders_with_sums(spark, data_dir))
 
 
 def monthly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.monthly_kpi(_orders_with_sums(spark, data_dir))
+    return rr.monthly_kpi(orders_with_sums(spark, data_dir))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer view; the per-customer totals are stored once, because the
     distributed rank reads them several times."""
-    return rr.segments_from_totals(stored(rr.customer_totals(_orders_with_sums(spark, data_dir)), "customer_totals"))
+    return rr.segments_from_totals(stored(rr.customer_totals(orders_with_sums(spark, data_dir)), "customer_totals"))
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rr.product_performance(_orders_with_sums(spark, data_dir, ["category", "sub_category"]))
+    return rr.product_performance(orders_with_sums(spark, data_dir, ["category", "sub_category"]))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,13 +335,13 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_monthly_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order month: HLL estimates of distinct customers and orders."""
-    return approximate.approx_monthly_uniques(_orders_with_sums(spark, data_dir))
+    return approximate.approx_monthly_uniques(orders_with_sums(spark, data_dir))
 
 
 def approx_customer_spend_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's exact spend and tier with an approximate spend
     percentile, found without a global sort of all customers."""
-    totals = stored(rr.customer_totals(_orders_with_sums(spark, data_dir)), "customer_totals")
+    totals = stored(rr.customer_totals(orders_with_sums(spark, data_dir)), "customer_totals")
     ranked = approximate.approx_percent_rank(totals, "total_spend", "approx_spend_percentile")
     return ranked.select("customer_name", "total_spend", rr.customer_tier(F.col("total_spend")).alias("customer_tier"),
                          "approx_spend_percentile")
@@ -329,10 +349,10 @@ def approx_customer_spend_percentiles(spark: SparkSession, data_dir: str) -> Dat
 
 def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first month order again in every later month."""
-    return rr.retention_cohorts(_orders_with_sums(spark, data_dir))
+    return rr.retention_cohorts(orders_with_sums(spark, data_dir))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products of common orders; the baskets are stored once, because pairs, products and the total all read them."""
-    products = _orders_with_sums(spark, data_dir, ["category", "sub_category"])
+    products = orders_with_sums(spark, data_dir, ["category", "sub_category"])
     return rr.product_pairs(stored(rr.baskets(products), "baskets"))

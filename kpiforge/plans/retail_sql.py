@@ -466,3 +466,19 @@ SELECT category_a, sub_category_a, category_b, sub_category_b, a.n AS orders_a,
   orders_together::DOUBLE * (SELECT count(DISTINCT order_id) FROM bought) / (a.n::DOUBLE * b.n) AS lift
 FROM pairs JOIN single a ON a.category = category_a AND a.sub_category = sub_category_a
 JOIN single b ON b.category = category_b AND b.sub_category = sub_category_b"""
+
+
+def _log_of(table: str, rejected: str, repeated: str) -> str:
+    return f"""SELECT '{table}' AS table_name, loaded_date, d.n AS delivered_rows,
+  CAST(d.n - coalesce(r.repeated, 0) - coalesce(r.invalid, 0) AS BIGINT) AS loaded_rows,
+  coalesce(r.repeated, 0) AS repeated_rows, coalesce(r.invalid, 0) AS invalid_rows,
+  CAST(({half_away('(coalesce(r.invalid, 0)::HUGEINT * 100)', 'd.n::HUGEINT')}) AS DECIMAL(5,2)) AS error_rate_pct
+FROM (SELECT loaded_date, count(*) AS n FROM {table} GROUP BY 1) d
+LEFT JOIN (SELECT loaded_date, count(*) FILTER (WHERE reason = '{repeated}') AS repeated,
+                  count(*) FILTER (WHERE reason <> '{repeated}') AS invalid
+           FROM ({rejected}) GROUP BY 1) r USING (loaded_date)"""
+
+
+# Rows delivered, loaded, repeated and invalid in each batch of both exports.
+RETAIL_LOAD_LOG = (_log_of("raw_order_headers", REJECTED_HEADER_ROWS, "duplicate_key") + "\nUNION ALL\n"
+                   + _log_of("raw_order_lines", REJECTED_LINE_ROWS, "exact_copy"))

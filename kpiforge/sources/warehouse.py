@@ -59,6 +59,14 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} ALTER COLUMN `{col}` COMMENT {_quote(text)}")
         return self.spark.table(f"{self.database}.{name}")
 
+    def append(self, df: DataFrame, name: str, comment: str = "") -> DataFrame:
+        """Add rows to table ``name``, which keeps all that earlier sessions wrote; return a DataFrame over the stored table."""
+        self.ensure_database()
+        df.write.mode("append").parquet(self.path(name))
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING parquet LOCATION {_quote(self.path(name))} COMMENT {_quote(comment)}")
+        self.spark.catalog.refreshTable(self.qualified(name))
+        return self.spark.read.parquet(self.path(name))
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{name}")
 

@@ -12,8 +12,10 @@ folder with overwrite, so a micro-batch replayed after a failure replaces its
 own output instead of adding to it. Together with the checkpoint this gives
 exactly-once tables.
 
-Orders are joined when a table is read, not when a line arrives: a line whose
-order is delivered later appears as soon as that order does.
+A valid line whose order isn't there yet is kept waiting in a folder of its
+own. At the end of a run, those whose order has come by then join the line
+table as its ``batch_id=-1``, and the others the quarantine as orphans; both
+folders are replaced by each run, so a line is never there twice.
 """
 
 from __future__ import annotations
@@ -46,30 +48,34 @@ def distinct_lines(stream: DataFrame) -> DataFrame:
     return stream.withColumn("line_fingerprint", rc.line_fingerprint()).dropDuplicates(["line_fingerprint"])
 
 
-def _clean_batch(batch: DataFrame, batch_id: int, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Cleaned lines of one micro-batch, numbered above all earlier ones, and
-    the rejected rows with their reason. Whether a line has an order is asked
-    when the table is read, so that an order may come later than its lines."""
-    marked = batch.withColumn("reason", rc.line_rejection_reason())
-    kept = rc.validate_lines(marked.where("reason IS NULL"), carry=["line_fingerprint", "loaded_date"])
-    earlier = batch.sparkSession.read.parquet(f"{out_dir}/lines").where(F.col("batch_id") < batch_id) if batch_id else None
-    cleaned = rc.next_detail_ids(kept, earlier, ["line_fingerprint"]).select(
+def _typed(rows: DataFrame) -> DataFrame:
+    """Valid raw rows with a ``detail_id`` as rows of the cleaned line table."""
+    return rc.validate_lines(rows, carry=["detail_id", "loaded_date"]).select(
         *LINE_COLUMNS[:-1], F.col("loaded_date").cast("timestamp_ntz").alias("etl_loaded_at"))
-    return cleaned, marked.where("reason IS NOT NULL").select(*ORDER_LINE_TEXT, "loaded_date", "reason")
 
 
-def ingest_lines(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the cleaning stream: ``<out_dir>/lines`` gets the cleaned lines
-    and ``<out_dir>/rejected`` the rejected rows, one folder per micro-batch.
+def _by_order(rows: DataFrame, orders: DataFrame, how: str) -> DataFrame:
+    """The raw rows whose order is (``left_semi``) or isn't (``left_anti``) among the cleaned orders."""
+    return rows.join(orders.select(F.col("order_id").alias("_order_key")), rc.order_key() == F.col("_order_key"), how)
+
+
+def ingest_lines(stream: DataFrame, orders: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the cleaning stream. Each micro-batch writes a folder of its own below
+    ``<out_dir>/lines`` (cleaned lines), ``<out_dir>/waiting`` (valid lines
+    without an order) and ``<out_dir>/rejected`` (other rows, with the reason).
 
     With ``available_now`` the query reads what has landed and stops;
     otherwise it keeps running as files arrive.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        cleaned, rejected = _clean_batch(batch, batch_id, out_dir)
-        cleaned.write.mode("overwrite").parquet(f"{out_dir}/lines/batch_id={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id={batch_id}")
+        marked = batch.withColumn("reason", rc.line_rejection_reason())
+        read = lambda name: batch.sparkSession.read.parquet(f"{out_dir}/{name}").where(F.col("batch_id") < batch_id).select("detail_id")
+        earlier = read("lines").union(read("waiting")) if batch_id else None
+        valid = rc.next_detail_ids(marked.where("reason IS NULL"), earlier, ["line_fingerprint"]).select("detail_id", *ORDER_LINE_TEXT, "loaded_date")
+        rejected = marked.where("reason IS NOT NULL").select(*ORDER_LINE_TEXT, "loaded_date", "reason")
+        for name, rows in (("lines", _typed(_by_order(valid, orders, "left_semi"))), ("waiting", _by_order(valid, orders, "left_anti")), ("rejected", rejected)):
+            rows.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
         batch.unpersist()
 
     writer = distinct_lines(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -77,10 +83,17 @@ def ingest_lines(stream: DataFrame, out_dir: str, checkpoint: str, available_now
     return writer.start()
 
 
-def ingested_lines(spark: SparkSession, out_dir: str, orders: DataFrame) -> DataFrame:
-    """The cleaned line table written by :func:`ingest_lines`: all lines whose order is there by now."""
-    return spark.read.parquet(f"{out_dir}/lines").select(*LINE_COLUMNS).join(orders.select("order_id"), "order_id", "left_semi") \
-        .select(*LINE_COLUMNS)
+def settle_waiting_lines(spark: SparkSession, out_dir: str, orders: DataFrame) -> None:
+    """Move waiting lines whose order is there by now into the line table, and the others into the quarantine."""
+    waiting = spark.read.parquet(f"{out_dir}/waiting").drop("batch_id")
+    orphans = _by_order(waiting, orders, "left_anti").select(*ORDER_LINE_TEXT, "loaded_date", F.lit("orphan").alias("reason"))
+    _typed(_by_order(waiting, orders, "left_semi")).write.mode("overwrite").parquet(f"{out_dir}/lines/batch_id=-1")
+    orphans.write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id=-1")
+
+
+def ingested_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The cleaned line table that the stream has written."""
+    return spark.read.parquet(f"{out_dir}/lines").select(*LINE_COLUMNS)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -93,9 +106,10 @@ def run_to_end(query: StreamingQuery) -> None:
 
 # ------------------------------------------------------------------ monthly KPIs
 
-def order_sum_updates(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def monthly_kpi_updates(stream: DataFrame, orders: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the stream behind the monthly KPI table: ``<out_dir>/order_sums``
-    gets the line sums of each order, one folder per micro-batch.
+    gets the line sums of each order, one folder per micro-batch, and
+    ``<out_dir>/monthly_kpi`` the table over all micro-batches so far.
 
     A late line adds one small row, whatever month its order belongs to, and
     no earlier result is read or rewritten.
@@ -103,6 +117,7 @@ def order_sum_updates(stream: DataFrame, out_dir: str, checkpoint: str, availabl
     def write(batch: DataFrame, batch_id: int) -> None:
         lines = rc.validate_lines(batch.where(rc.line_rejection_reason().isNull()))
         rr.order_sums(lines).write.mode("overwrite").parquet(f"{out_dir}/order_sums/batch_id={batch_id}")
+        current_monthly_kpi(batch.sparkSession, out_dir, orders).write.mode("overwrite").parquet(f"{out_dir}/monthly_kpi")
 
     writer = distinct_lines(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -31,12 +31,15 @@ CASES = {
     "retail_pre_load_audit": (R.retail_pre_load_audit, RS.RETAIL_PRE_LOAD_AUDIT),
     "retail_stage_load": (R.retail_stage_load, RS.STAGE_ROW_COUNTS),
     "retail_clean_orders": (R.retail_clean_orders, RS.CLEANED_ORDERS),
+    "retail_clean_details": (lambda spark, path: R.retail_clean_details(spark, path).drop("detail_id", "etl_loaded_at"), RS.CLEANED_LINES_WITHOUT_ID),
     "rejected_header_rows": (R.rejected_header_rows, RS.REJECTED_HEADER_ROWS),
     "rejected_line_rows": (R.rejected_line_rows, RS.REJECTED_LINE_ROWS),
     "orphan_order_lines": (R.orphan_order_lines, RS.ORPHAN_LINES),
     "line_measure_ranges": (R.line_measure_ranges, RS.LINE_MEASURE_RANGES),
     "retail_post_load_validation": (R.retail_post_load_validation, RS.RETAIL_POST_LOAD_VALIDATION),
+    "retail_load_log": (R.retail_load_log, RS.RETAIL_LOAD_LOG),
     # retail reports
+    "order_enriched": (lambda spark, path: R.order_enriched(spark, path).drop("detail_id"), RS.ENRICHED_WITHOUT_ID),
     "kpi_totals": (R.kpi_totals, RS.KPI_TOTALS),
     "avg_order_value": (R.avg_order_value, RS.AVG_ORDER_VALUE),
     "overall_profit_margin": (R.overall_profit_margin, RS.OVERALL_PROFIT_MARGIN),
@@ -85,6 +88,7 @@ CASES = {
     "unit_economics": (P.unit_economics, PS.UNIT_ECONOMICS),
     "inventory_kpis": (P.inventory_kpis, PS.INVENTORY_KPIS),
     "distribution_summary": (P.distribution_summary, PS.DISTRIBUTION_SUMMARY),
+    "inventory_policy_grid": (P.inventory_policy_grid, PS.INVENTORY_POLICY_GRID),
     "retail_inventory_scenarios": (P.retail_inventory_scenarios, PS.RETAIL_INVENTORY_SCENARIOS),
     # fleet calibration, projection and KPIs
     "trailing_series_window": (P.trailing_series_window, PS.TRAILING_SERIES_WINDOW),

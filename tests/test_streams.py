@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from kpiforge.plans import retail as R
 from kpiforge.plans import streams
-from kpiforge.sources import tables
+from kpiforge.sources import csv, tables
+from kpiforge.streaming import retail_streams as rs
 
 DATASETS = ["sf0.001", "odd"]
 
@@ -67,12 +68,47 @@ def test_kpi_stream_resumed_equals_monthly_kpi(spark, data_dir, tmp_path):
     assert result.collect() == expected.collect()
 
 
-def test_lines_that_come_before_their_orders_appear_later(spark, data_dir, tmp_path):
-    from kpiforge.plans.streams import cleaned_orders
-    from kpiforge.streaming import retail_streams as rs
+def test_lines_that_come_before_their_orders_land_later(spark, data_dir, tmp_path):
     landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
     land(spark, data_dir, landing, loaded_years(spark, data_dir))
-    rs.run_to_end(rs.ingest_lines(rs.raw_line_stream(spark, landing), out, ckpt))
-    orders = cleaned_orders(spark, data_dir)
-    assert rs.ingested_lines(spark, out, orders.limit(0)).count() == 0
-    assert line_values(rs.ingested_lines(spark, out, orders)) == line_values(R.retail_clean_details(spark, data_dir))
+    orders = streams.cleaned_orders(tables.raw_order_headers(spark, data_dir))
+    rs.run_to_end(rs.ingest_lines(rs.raw_line_stream(spark, landing), orders.limit(0), out, ckpt))
+    rs.settle_waiting_lines(spark, out, orders.limit(0))
+    assert rs.ingested_lines(spark, out).count() == 0
+    rs.settle_waiting_lines(spark, out, orders)
+    assert line_values(rs.ingested_lines(spark, out)) == line_values(R.retail_clean_details(spark, data_dir))
+    reasons = lambda df: {row.reason: row["count"] for row in df.where("reason != 'exact_copy'").groupBy("reason").count().collect()}
+    assert reasons(spark.read.parquet(f"{out}/rejected")) == reasons(R.rejected_line_rows(spark, data_dir))
+
+
+# Invented exports: a byte order mark, both kinds of line ends, quoted line breaks, commas and quotes, a last record
+# without a line end, an absent field, a surplus one, a file without records, and one file delivered twice.
+HEADERS = {"2024-01-01": ["\ufefforder_id,order_date,customer_name,state,city\r\nb-1,05-01-2024,\"Rao, A\",Goa,\"Old\r\nTown\"\r\n"],
+           "2024-01-02": ["ID,D,N,S,C\nB-2,06-01-2024,Ann,Delhi,Delhi,surplus\nB-3,06-01-2024,Ann,Delhi\nB-4,06-01-2024,Ann,,Delhi\n\n"]}
+TWICE = "order_id,amount,profit,quantity,category,sub_category,payment_mode\nB-1,10.5,1,2,Furniture,\"Desk \"\"L\"\"\",COD\nB-2,7,,1,Toys,Kite,UPI"
+LINES = {"2024-01-03": [TWICE, "\"a\nb\",x\n\"B-2\",\" 7\",\"1\",\"1\",\"Toys\",\"Kite\",\"UPI\"\n"],
+         "2024-01-05": ["header only\n", TWICE, "h\r\nb-2,7,1,1,\"To\nys\",Kite,upi\r\nB-9,7,1,1,Toys,Kite,UPI\r\nB-2,7,1,1,Toys,\"\",UPI"]}
+
+
+def land_files(folder, files):
+    for date, texts in files.items():
+        for at, text in enumerate(texts):
+            path = folder / f"loaded_date={date}" / f"{at}.csv"
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(text.encode())
+
+
+def test_csv_exports_are_read_as_delivered(spark, tmp_path):
+    headers, landing, out, ckpt = (tmp_path / n for n in ("headers", "landing", "out", "ckpt"))
+    land_files(headers, HEADERS)
+    read = csv.read_exports(spark, str(headers), tables.ORDER_HEADER_TEXT)
+    assert sorted(tuple(row)[:5] for row in read.collect()) == [
+        ("B-2", "06-01-2024", "Ann", "Delhi", "Delhi"), ("B-3", "06-01-2024", "Ann", "Delhi", None), ("B-4", "06-01-2024", "Ann", None, "Delhi"),
+        ("b-1", "05-01-2024", "Rao, A", "Goa", "Old\nTown")]
+    for date in LINES:
+        land_files(landing, {date: LINES[date]})
+        result = streams.lines_csv_ingest(spark, str(headers), str(landing), str(out), str(ckpt))
+    assert sorted((row.order_id, str(row.amount), row.category, row.sub_category) for row in result.collect()) == [
+        ("B-1", "10.50", "Furniture", 'Desk "L"'), ("B-2", "7.00", "To\nYs", "Kite")]
+    rejected = spark.read.parquet(str(out / "rejected")).select("order_id", "sub_category", "reason")
+    assert sorted(map(tuple, rejected.collect())) == [("B-2", "", "missing_value"), ("B-2", "Kite", "missing_value"), ("B-2", "Kite", "not_numeric"), ("B-9", "Kite", "orphan")]
