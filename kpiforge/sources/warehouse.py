@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kpiforge.session import output_root
 
 
-def _quote(text: str) -> str:
+def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -54,16 +54,16 @@ class Warehouse:
                 writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(f"{self.database}.{name}")
         if comment:
-            self.spark.sql(f"COMMENT ON TABLE {self.qualified(name)} IS {_quote(comment)}")
+            self.spark.sql(f"COMMENT ON TABLE {self.qualified(name)} IS {quoted(comment)}")
         for col, text in (column_comments or {}).items():
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ALTER COLUMN `{col}` COMMENT {_quote(text)}")
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ALTER COLUMN `{col}` COMMENT {quoted(text)}")
         return self.spark.table(f"{self.database}.{name}")
 
     def append(self, df: DataFrame, name: str, comment: str = "") -> DataFrame:
         """Add rows to table ``name``, which keeps all that earlier sessions wrote; return a DataFrame over the stored table."""
         self.ensure_database()
         df.write.mode("append").parquet(self.path(name))
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING parquet LOCATION {_quote(self.path(name))} COMMENT {_quote(comment)}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING parquet LOCATION {quoted(self.path(name))} COMMENT {quoted(comment)}")
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.read.parquet(self.path(name))
 
