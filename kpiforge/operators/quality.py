@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpiforge.functions import numeric as N
+from kpiforge.operators.ranking import exact_quantiles, quantile
 from kpiforge.sources.tables import ORDER_HEADER_TEXT, ORDER_LINE_TEXT
 
 # Zero in plain decimal form: "0", "00", "0.00".
@@ -184,12 +185,11 @@ def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
                      .alias("_kv")).select("_kv.*")
     stats = long.groupBy("column_name").agg(
         F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-        F.max("v").alias("max"))
-    return stats.select("column_name", "count", "mean",
-                        F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
-                        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
-                        "max")
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    quartiles = exact_quantiles(long, ["column_name"], "v", [0.25, 0.5, 0.75])
+    return stats.join(quartiles, "column_name", "left").select(
+        "column_name", "count", "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
+        quantile(0).alias("p25"), quantile(1).alias("p50"), quantile(2).alias("p75"), "max")
 
 
 # ------------------------------------------------------------------ retail audits

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kpiforge.operators import changes, features, mobility, planning, quality, retail_cleaning as rc, retail_reports as rr
+from kpiforge.operators import changes, features, mobility, planning, quality, ranking, retail_cleaning as rc, retail_reports as rr
 from kpiforge.operators.quality import DataContractError
 from kpiforge.plans import mobility as mobility_jobs
 from kpiforge.plans import planning as planning_jobs
+from kpiforge.plans import retail as retail_jobs
 
 
 def test_counts_on_an_empty_table_are_zero(spark):
@@ -97,3 +100,49 @@ def test_held_out_months_are_forecast_from_earlier_ones(spark):
     assert tuple(found["Taxi"])[1:] == pytest.approx((12, 10, -10, 100 * 10 / 110))
     assert tuple(found["Idle"])[1:] == (12, 0, 0, None)
     assert errors(80)["Taxi"].bias == pytest.approx(20)
+
+
+def test_quantiles_are_those_of_a_whole_sort(spark):
+    rng = np.random.default_rng(4)
+    groups = {"normal": rng.normal(0, 1e6, 3000), "ties": rng.integers(0, 3, 2000), "one": [7.5], "two": [1, 2], "hot": [*[5.0] * 4000, *rng.normal(5, 1, 500)]}
+    rows = [(name, float(v)) for name, own in groups.items() for v in own] + [("none", None), ("two", None)]
+    df = spark.createDataFrame(rows, "name string, v double").repartition(5)
+    fractions = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
+    found = {row.name: [row.quantiles[at] for at in range(len(fractions))] for row in ranking.exact_quantiles(df, ["name"], "v", fractions).collect()}
+    assert found.keys() == groups.keys()
+    for name, own in groups.items():
+        assert found[name] == pytest.approx(np.quantile(np.array(own, float), fractions).tolist())
+
+
+def test_dense_ids_do_not_depend_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr(rc, "STRETCH_ROWS", 7)
+    numbered = [{row.id: row.number for row in rc.dense_ids(spark.range(100).repartition(n), ["id"], "number").collect()} for n in (1, 9)]
+    assert numbered[0] == numbered[1] and sorted(numbered[0].values()) == list(range(1, 101))
+
+
+def test_repeated_rows_come_back_as_often_as_delivered(spark, monkeypatch):
+    monkeypatch.setattr(rc, "STRETCH_ROWS", 4)
+    line = ("B-1", "5", "1", "1", "Toys", "Kite", "UPI")
+    days = [dt.date(2024, 1, 2)] * 11 + [dt.date(2024, 1, 1)] * 2
+    lines = spark.createDataFrame([(*line, day) for day in days], ", ".join(f"{c} string" for c in rc.ORDER_LINE_TEXT) + ", loaded_date date")
+    orders = spark.createDataFrame([("B-1",)], "order_id string")
+    outcomes = rc.line_outcomes(lines, orders)
+    assert [(str(row.loaded_date), row.n) for row in outcomes.where("outcome = 'loaded'").collect()] == [("2024-01-01", 1)]
+    copies = rc.rejected_rows(outcomes).groupBy("loaded_date", "reason").count().orderBy("loaded_date").collect()
+    assert [(str(row.loaded_date), row.reason, row["count"]) for row in copies] == [("2024-01-01", "exact_copy", 1), ("2024-01-02", "exact_copy", 11)]
+
+
+def test_each_guard_names_the_problem(spark, data_root):
+    df = spark.createDataFrame([(1, "a"), (1, None)], "id int, name string")
+    with pytest.raises(DataContractError, match="price"):
+        quality.require_columns(df, ["id", "price"])
+    with pytest.raises(DataContractError, match="violations"):
+        quality.check_constraints(df, not_null=["name"], unique=["id"], fail=True).collect()
+    with pytest.raises(DataContractError, match="violations"):
+        retail_jobs.constraint_violations(spark, os.path.join(data_root, "odd"), fail=True).collect()
+    orders = spark.createDataFrame([("B-1",), ("B-1",), ("B-2",)], "order_id string")
+    lines = spark.createDataFrame([("B-2",), ("B-3",)], "order_id string")
+    with pytest.raises(DataContractError, match="B-1"):
+        planning_jobs.validated_order_lines(orders, lines)
+    with pytest.raises(DataContractError, match="B-3"):
+        planning_jobs.validated_order_lines(orders.distinct(), lines)
