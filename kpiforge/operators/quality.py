@@ -192,6 +192,34 @@ def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
         quantile(0).alias("p25"), quantile(1).alias("p50"), quantile(2).alias("p75"), "max")
 
 
+# Texts that spreadsheets and data tools write for a missing value.
+MISSING_TEXTS = ["#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None",
+                 "n/a", "nan", "null"]
+
+
+def profile_files(records: DataFrame, files: DataFrame, columns: list[str]) -> DataFrame:
+    """Per file and text column: records, missing values, and the type that all other values fit.
+
+    ``records`` has a ``file_name`` and the columns, ``files`` one row per
+    ``file_name``, so that a file without records is there too. NULL, empty text
+    and the texts of ``MISSING_TEXTS`` are missing. The type is bigint, double
+    or string, NULL where no value is left.
+    """
+    def kind(c: Column) -> Column:
+        whole = c.rlike(r"^[+-]?[0-9]+\z") & c.try_cast("decimal(38,0)").try_cast("bigint").isNotNull()
+        return F.when(whole, 1).when(c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), 2).otherwise(3)
+
+    stats = [F.count(F.lit(1)).alias("_records")]
+    for at, name in enumerate(columns):
+        missing = F.col(name).isNull() | (F.col(name) == "") | F.col(name).isin(MISSING_TEXTS)
+        stats += [count_if(missing).alias(f"_missing_{at}"), F.max(F.when(~missing, kind(F.col(name)))).alias(f"_kind_{at}")]
+    rows = F.array(*[F.struct(F.lit(name).alias("column_name"), F.coalesce("_records", F.lit(0)).alias("record_count"),
+                              F.coalesce(f"_missing_{at}", F.lit(0)).cast("long").alias("missing_count"),
+                              F.when(F.col(f"_kind_{at}") == 1, "bigint").when(F.col(f"_kind_{at}") == 2, "double")
+                              .when(F.col(f"_kind_{at}") == 3, "string").alias("inferred_type")) for at, name in enumerate(columns)])
+    return files.join(records.groupBy("file_name").agg(*stats), "file_name", "left").select("file_name", F.inline(rows))
+
+
 # ------------------------------------------------------------------ retail audits
 
 AUDIT_COLUMNS = ["table_name", "check_name", "column_name"]

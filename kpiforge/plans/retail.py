@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.operators import approximate, features, quality, retail_cleaning as rc, retail_reports as rr
 from kpiforge.session import stored
-from kpiforge.sources import tables
+from kpiforge.sources import csv, tables
 from kpiforge.sources.warehouse import Warehouse
 
 STAGED_ORDERS = "stg_orders"
@@ -133,6 +133,14 @@ def retail_pre_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.retail_pre_load_audit(headers, lines)
 
 
+def order_export_profile(spark: SparkSession, headers_dir: str, lines_dir: str) -> DataFrame:
+    """Profile of every delivered CSV export, to find deliveries that changed form before they are loaded."""
+    profiles = [quality.profile_files(csv.read_named_exports(spark, folder, columns), csv.export_files(spark, folder), columns)
+                .select(F.lit(name).alias("table_name"), "*")
+                for name, folder, columns in (("order_header_files", headers_dir, tables.ORDER_HEADER_TEXT), ("order_line_files", lines_dir, tables.ORDER_LINE_TEXT))]
+    return profiles[0].unionByName(profiles[1])
+
+
 def rejected_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of raw header rows that do not become cleaned orders."""
     return rc.rejected_headers(tables.raw_order_headers(spark, data_dir))
