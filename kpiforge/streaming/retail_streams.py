@@ -14,8 +14,8 @@ exactly-once tables.
 
 A valid line whose order isn't there yet is kept waiting in a folder of its
 own. At the end of a run, those whose order has come by then join the line
-table as its ``batch_id=-1``, and the others the quarantine as orphans; both
-folders are replaced by each run, so a line is never there twice.
+table in a folder below ``batch_id=0``, unless an earlier run has moved them.
+The others replace the orphans in the quarantine.
 """
 
 from __future__ import annotations
@@ -87,7 +87,11 @@ def settle_waiting_lines(spark: SparkSession, out_dir: str, orders: DataFrame) -
     """Move waiting lines whose order is there by now into the line table, and the others into the quarantine."""
     waiting = spark.read.parquet(f"{out_dir}/waiting").drop("batch_id")
     orphans = _by_order(waiting, orders, "left_anti").select(*ORDER_LINE_TEXT, "loaded_date", F.lit("orphan").alias("reason"))
-    _typed(_by_order(waiting, orders, "left_semi")).write.mode("overwrite").parquet(f"{out_dir}/lines/batch_id=-1")
+    landed = spark.read.parquet(f"{out_dir}/lines").where("batch_id < 0").select("detail_id", "batch_id")
+    late = _typed(_by_order(waiting, orders, "left_semi").join(landed, "detail_id", "left_anti"))
+    if not late.isEmpty():
+        earliest = landed.agg(F.coalesce(F.min("batch_id"), F.lit(0))).first()[0]
+        late.write.mode("overwrite").parquet(f"{out_dir}/lines/batch_id={earliest - 1}")
     orphans.write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id=-1")
 
 
