@@ -29,6 +29,9 @@ INDEX_MIN, INDEX_MAX = 0.25, 3.0
 MIN_MONTHLY = 0.2
 # Clip range of the forecast growth slope, per month.
 SLOPE_LIMIT = 0.025
+# Window rows that a series needs, and the least spread of its deviations, before a month can be exceptional.
+EXCEPTION_ROWS = 24
+LEAST_SPREAD = 1e-9
 
 
 # ------------------------------------------------------------------ retail
@@ -121,25 +124,51 @@ def log_trend(window: DataFrame) -> DataFrame:
                       .otherwise(F.lit(0.0)).alias("slope"))
 
 
+def with_trend(window: DataFrame, trend: DataFrame, panel: DataFrame) -> DataFrame:
+    """Window rows with ``level``, the trips that the unclipped trend gives their month.
+
+    A series of two rows or fewer has the mean trips of the whole series instead.
+    """
+    series_mean = panel.groupBy(SERIES).agg(F.avg("trips_per_day").alias("_mean"))
+    fitted = F.expm1(F.col("intercept") + F.col("raw_slope") * F.col("x"))
+    level = F.when(F.col("row_count") > 2, fitted).otherwise(F.col("_mean"))
+    return window.join(trend, SERIES).join(series_mean, SERIES).select(*window.columns, level.alias("level"))
+
+
 def seasonal_index(window: DataFrame, trend: DataFrame, panel: DataFrame) -> DataFrame:
     """Per series and calendar month in the window: mean of trips / max(trend, 1),
     divided by the mean of the series' monthly means.
 
-    The trend is the unclipped fit; a series of two rows or fewer uses the
-    mean trips of the whole series instead. The index of a series without any
+    The trend is that of :func:`with_trend`. The index of a series without any
     trips is NULL.
     """
-    series_mean = panel.groupBy(SERIES).agg(F.avg("trips_per_day").alias("_mean"))
-    fitted = F.expm1(F.col("intercept") + F.col("raw_slope") * F.col("x"))
-    level = F.when(F.col("row_count") > 2, fitted).otherwise(F.col("_mean"))
-    ratios = (window.join(trend, SERIES).join(series_mean, SERIES)
+    ratios = (with_trend(window, trend, panel)
               .select(SERIES, F.month("month_year").alias("month"),
-                      (F.col("trips_per_day") / F.greatest(level, F.lit(1.0))).alias("_ratio")))
+                      (F.col("trips_per_day") / F.greatest("level", F.lit(1.0))).alias("_ratio")))
     monthly = ratios.groupBy(SERIES, "month").agg(F.avg("_ratio").alias("_m"))
     norm = monthly.groupBy(SERIES).agg(F.avg("_m").alias("_mm"))
     return monthly.join(norm, SERIES).select(SERIES, "month", F.try_divide("_m", "_mm").alias("seasonal_index"))
 
 
+def exception_months(window: DataFrame, trend: DataFrame, season: DataFrame, panel: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Every window month with the trips that trend and season lead to expect, and whether it is exceptional.
+
+    Deviations are logarithms of actual over expected trips. ``z`` sets each
+    against the mean and spread of its own series. It is NULL, and no month
+    exceptional, in a series of under two years, where season and exception
+    can't be told apart, and in one without any spread.
+    """
+    expected = F.greatest("level", F.lit(1.0)) * F.coalesce("seasonal_index", F.lit(1.0))
+    months = (with_trend(window, trend, panel).withColumn("month", F.month("month_year")).join(season, [SERIES, "month"], "left")
+              .withColumn("expected_trips", expected)
+              .withColumn("_deviation", F.log((1 + F.col("trips_per_day")) / (1 + F.col("expected_trips")))))
+    spread = months.groupBy(SERIES).agg(F.count("*").alias("_n"), F.avg("_deviation").alias("_mean"), F.stddev_samp("_deviation").alias("_sd"))
+    known = (F.col("_n") >= EXCEPTION_ROWS) & (F.col("_sd") >= LEAST_SPREAD)
+    scored = months.join(spread, SERIES).withColumn("z", F.when(known, (F.col("_deviation") - F.col("_mean")) / F.col("_sd")))
+    return scored.select(SERIES, "month_year", "trips_per_day", "expected_trips", "z",
+                         F.coalesce(F.abs("z") >= threshold, F.lit(False)).alias("is_exception"))
+
+
 LATEST_FIELDS = ["month_year", "trips_per_day", "farebox_per_day", "unique_drivers", "vehicles_per_day",
                  "avg_minutes_per_trip", "avg_hours_per_day_per_vehicle", "trips_per_day_shared"]
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kpiforge.operators import features, planning as pl, quality, timeseries as ts
+from kpiforge.operators import features, planning as pl, quality, simulation, timeseries as ts
 from kpiforge.operators.quality import DataContractError
 from kpiforge.plans import mobility as mobility_jobs
 from kpiforge.plans import retail as retail_jobs
@@ -24,6 +24,7 @@ from kpiforge.sources.warehouse import Warehouse
 
 HORIZON = 12
 TRAILING_ROWS = 36
+RUNS, SEED = 500, 42
 
 
 # ------------------------------------------------------------------ retail calibration
@@ -120,6 +121,13 @@ def latest_series_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts.latest_ratios(mobility_jobs.checked_panel(spark, data_dir))
 
 
+def fleet_exception_months(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Recent months of each fleet series in which trips were far from what its trend and season lead to expect."""
+    panel = stored_panel(spark, data_dir)
+    window, trend, season, _, _ = fleet_calibration(panel)
+    return ts.exception_months(window, trend, season, panel, threshold)
+
+
 def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated fleet panel, parsed and checked once for all the steps that read it."""
     return stored(mobility_jobs.checked_panel(spark, data_dir), "fleet-panel")
@@ -280,6 +288,51 @@ def mobility_capacity_scenarios(spark: SparkSession, data_dir: str, horizon: int
     return kpis
 
 
+def write_runs(warehouse: Warehouse, name: str, kpis: DataFrame, metrics: list[str], first: DataFrame, record: DataFrame) -> DataFrame:
+    """Write the KPIs of every run, their spread, the months of the first run and the record of a simulation; return the spread."""
+    kpis = warehouse.save(kpis, f"{name}_runs")
+    summary = warehouse.save(pl.distribution_summary(kpis, ["scenario"], metrics), f"{name}_summary")
+    warehouse.write_csv(kpis, f"{name}_runs")
+    warehouse.write_csv(summary, f"{name}_summary")
+    warehouse.write_csv(first, f"{name}_first_run")
+    warehouse.write_json(record, f"{name}_record")
+    return summary
+
+
+def simulation_record(manifest: DataFrame, policies: DataFrame, runs: int, seed: int) -> DataFrame:
+    """The manifest of a simulation's input, with its runs, its seed and the policy rows it used."""
+    used = policies.agg(F.sort_array(F.collect_list(F.struct(*policies.columns))).alias("policies"))
+    return manifest.crossJoin(used).withColumns({"runs": F.lit(runs), "seed": F.lit(seed)})
+
+
+def mobility_scenario_simulation(spark: SparkSession, data_dir: str, runs: int = RUNS, horizon: int = HORIZON, seed: int = SEED,
+                                 scenarios: list[str] | None = None, root: str | None = None) -> DataFrame:
+    """How far the service KPIs of each fleet scenario vary by chance, over many runs of the capacity projection."""
+    panel = stored_panel(spark, data_dir)
+    policies = pl.chosen_policies(tables.mobility_policies(spark, data_dir), scenarios)
+    _, trend, season, latest, ratios = fleet_calibration(panel)
+    rows = stored(pl.fleet_rows(pl.trend_forecast(latest, trend, season, horizon), latest, ratios, policies), "fleet-rows")
+    kpis = pl.service_kpis(simulation.fleet_runs(rows, runs, seed), horizon, by=simulation.RUN)
+    manifest = mobility_manifest(panel, horizon, pl.scenario_names(policies))
+    return write_runs(Warehouse(spark, root, "planning"), "fleet_simulation", kpis, pl.SERVICE_METRICS,
+                      simulation.fleet_runs(rows, 1, seed), simulation_record(manifest, policies, runs, seed))
+
+
+def retail_scenario_simulation(spark: SparkSession, data_dir: str, runs: int = RUNS, horizon: int = HORIZON, seed: int = SEED,
+                               scenarios: list[str] | None = None, root: str | None = None) -> DataFrame:
+    """How far the inventory KPIs of each retail scenario vary by chance, over many runs of the stock ledger."""
+    policies = pl.chosen_policies(tables.retail_policies(spark, data_dir), scenarios)
+    base, baseline, season = retail_calibration(spark, data_dir)
+
+    def ledger(runs: int) -> DataFrame:
+        return pl.ledger_economics(simulation.inventory_runs(baseline, season, policies, runs, seed, horizon), baseline, policies)
+
+    kpis = pl.inventory_kpis(ledger(runs), base, by=simulation.RUN)
+    manifest = retail_manifest(retail_jobs.enriched_lines(spark, data_dir), horizon, pl.scenario_names(policies))
+    return write_runs(Warehouse(spark, root, "planning"), "inventory_simulation", kpis, pl.INVENTORY_METRICS,
+                      ledger(1), simulation_record(manifest, policies, runs, seed))
+
+
 def manifest_json(df: DataFrame) -> list[dict]:
     """Manifest records as plain dictionaries (a handful of rows)."""
     return [json.loads(r[0]) for r in df.select(F.to_json(F.struct(*df.columns))).collect()]

@@ -235,6 +235,22 @@ SERIES_LOG_TREND = _FLEET + "\nSELECT * FROM trend"
 
 SERIES_SEASONAL_INDEX = _FLEET + "\nSELECT * FROM season"
 
+FLEET_EXCEPTION_MONTHS = _FLEET + """, expected AS (
+  SELECT w.license_class, w.month_year, w.trips_per_day,
+         greatest(CASE WHEN t.row_count > 2 THEN exp(t.intercept + t.raw_slope * w.x) - 1 ELSE m.mean_trips END, 1.0)
+           * coalesce(CASE WHEN isfinite(s.seasonal_index) THEN s.seasonal_index END, 1.0) AS expected_trips
+  FROM window_rows w JOIN trend t USING (license_class)
+  JOIN (SELECT license_class, avg(trips_per_day) AS mean_trips FROM panel GROUP BY license_class) m USING (license_class)
+  LEFT JOIN season s ON s.license_class = w.license_class AND s.month = month(w.month_year)
+), deviations AS (
+  SELECT *, ln((1 + trips_per_day) / (1 + expected_trips)) AS deviation FROM expected
+), scores AS (
+  SELECT *, CASE WHEN count(*) OVER series >= 24 AND stddev_samp(deviation) OVER series >= 1e-9
+                 THEN (deviation - avg(deviation) OVER series) / stddev_samp(deviation) OVER series END AS z
+  FROM deviations WINDOW series AS (PARTITION BY license_class)
+)
+SELECT license_class, month_year, trips_per_day, expected_trips, z, coalesce(abs(z) >= 3, false) AS is_exception FROM scores"""
+
 LATEST_SERIES_RATIOS = _FLEET + "\nSELECT * FROM ratios"
 
 TREND_FORECAST = _FLEET + "\nSELECT * FROM forecast"

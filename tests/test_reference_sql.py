@@ -94,6 +94,7 @@ CASES = {
     "trailing_series_window": (P.trailing_series_window, PS.TRAILING_SERIES_WINDOW),
     "series_log_trend": (P.series_log_trend, PS.SERIES_LOG_TREND),
     "series_seasonal_index": (P.series_seasonal_index, PS.SERIES_SEASONAL_INDEX),
+    "fleet_exception_months": (P.fleet_exception_months, PS.FLEET_EXCEPTION_MONTHS),
     "latest_series_ratios": (P.latest_series_ratios, PS.LATEST_SERIES_RATIOS),
     "trend_forecast": (P.trend_forecast, PS.TREND_FORECAST),
     "capacity_what_if": (P.capacity_what_if, PS.CAPACITY_WHAT_IF),
@@ -105,6 +106,7 @@ CASES = {
 # Queries over the validated panel; the odd copy has NULL critical values,
 # so these must refuse it rather than return rows.
 VALIDATED_PANEL = {"mobility_load_checked", "trailing_series_window", "series_log_trend", "series_seasonal_index", "latest_series_ratios",
+                   "fleet_exception_months",
                    "trend_forecast", "capacity_what_if", "service_kpis", "mobility_capacity_scenarios",
                    "source_manifest"}
 
