@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.operators import approximate, features, quality, retail_cleaning as rc, retail_reports as rr
+from kpiforge.operators import approximate, features, prediction, quality, retail_cleaning as rc, retail_reports as rr
 from kpiforge.session import stored
 from kpiforge.sources import csv, tables
 from kpiforge.sources.warehouse import Warehouse
@@ -355,6 +355,12 @@ def approx_customer_spend_percentiles(spark: SparkSession, data_dir: str) -> Dat
                          "approx_spend_percentile")
 
 
+def repeat_order_prediction(spark: SparkSession, data_dir: str, window: int = 90, cutoff: _dt.date | None = None) -> DataFrame:
+    """Which customers will order again within the window, beside what they did."""
+    orders = stored(orders_with_sums(spark, data_dir).select("customer_name", "order_date"), "customer-orders")
+    return prediction.repeat_orders(orders, window, cutoff)
+
+
 def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first month order again in every later month."""
     return rr.retention_cohorts(orders_with_sums(spark, data_dir))
