@@ -58,3 +58,31 @@ def test_top_products_are_exact(spark, monkeypatch):
         expected |= {(asked, rank, key, -score) for rank, (score, key) in enumerate(best, 1)}
     assert {tuple(row) for row in vectors.top_products(df, F.col("vec_id") % 10 == 0).collect()} == expected
     assert vectors.top_products(df.limit(0), F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_short_vectors_are_skipped_by_the_slice(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SLICE_VECTORS", 50)
+    rng = np.random.default_rng(3)
+    # A few long vectors on every side, and many short ones that can't compete with them.
+    rows = [(at, [int(x) for x in rng.normal(0, 10_000 if at < 100 else 10, 8)]) for at in range(1000)]
+    df = spark.createDataFrame(rows, "id long, vector array<long>").withColumn(
+        "length", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)))
+    sliced, bands = vectors.length_slices(df, 1000)
+    assert sum(last - first + 1 for first, last, _ in bands) >= 20
+    assert [longest for *_, longest in bands] == sorted((longest for *_, longest in bands), reverse=True)
+    least = F.lit(10**6).cast("long")
+    visited = vectors.visits(df.where("id >= 100").withColumn("least", least), bands)
+    assert {row.slice for row in visited.select("slice").distinct().collect()} <= {
+        row.slice for row in sliced.where("length > 10000").select("slice").distinct().collect()}
+    known = dict(rows)
+    found = vectors.top_products(df.select("id", "vector"), F.col("id") % 50 == 0, key="id", vector="vector").collect()
+    for asked in range(0, 1000, 50):
+        best = sorted((-int(np.dot(known[asked], own)), at) for at, own in known.items() if at != asked)[:5]
+        assert sorted((-row.score, row.vec_id) for row in found if row.query_id == asked) == best
+
+
+def test_large_products_are_exact(spark):
+    rows = [(1, [2**31 + 1, 1]), (2, [2**31, 3]), (3, [2**31, 2]), (4, [2**31, 1])]
+    found = vectors.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<long>"), F.col("vec_id") == 1)
+    assert [(row.vec_id, row.score) for row in found.orderBy("rank").collect()] == [
+        (at, (2**31 + 1) * 2**31 + last) for at, last in ((2, 3), (3, 2), (4, 1))]
