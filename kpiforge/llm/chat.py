@@ -82,7 +82,8 @@ def pack_conversations(df: DataFrame, learned: str = "assistant") -> DataFrame:
     """Pack the conversations of ``conv_id, turn, role, text`` rows; the loss covers the texts of role ``learned``.
 
     Turns are ordered by ``turn``, then role and text. A NULL role or text is
-    empty, and a repeated row is a turn of its own. Conversations are sorted
+    empty, and a repeated row is a turn of its own. Rows of NULL ``conv_id``
+    are one conversation. Conversations are sorted
     along the tree and cut into ranges of even size, also within a beginning or
     a whole conversation that very many share; each pack writes it once.
     """
@@ -100,12 +101,12 @@ def pack_conversations(df: DataFrame, learned: str = "assistant") -> DataFrame:
                                            or pack.length + sum(len(t) for _, t in turns) > PACK_CHARACTERS):
                     yield pack.row()
                     pack = Pack()
-                pack.add(row.conv_id, turns, learned)
+                pack.add(None if row.conv_id is None else int(row.conv_id), turns, learned)
         if pack.conversations:
             yield pack.row()
 
     return (conversations.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
-            .drop("path").mapInPandas(packs, PACK))
+            .drop("path").withColumn("conv_id", F.col("conv_id").cast("string")).mapInPandas(packs, PACK))
 
 
 def unpack_conversations(packs: DataFrame) -> DataFrame:
@@ -131,8 +132,10 @@ def unpack_conversations(packs: DataFrame) -> DataFrame:
                                  "".join(reversed(loss)), len(formatted)))
                 yield pd.DataFrame(rows, columns=["conv_id", "roles", "texts", "loss_text", "formatted_chars"])
 
-    return packs.mapInPandas(read, "conv_id long, roles array<string>, texts array<string>, "
-                                   "loss_text string, formatted_chars long")
+    # Ids pass through pandas as text: beside a NULL, it would turn whole numbers into floating-point ones.
+    named = F.transform("conversations", lambda own: F.struct(own["conv_id"].cast("string").alias("conv_id"), own["turn"].alias("turn")))
+    found = packs.withColumn("conversations", named).mapInPandas(read, "conv_id string, roles array<string>, texts array<string>, loss_text string, formatted_chars long")
+    return found.withColumn("conv_id", F.col("conv_id").cast("long"))
 
 
 def conversation_digests(df: DataFrame) -> DataFrame:

@@ -23,6 +23,13 @@ def test_conversations_come_back_from_their_packs(spark, monkeypatch):
             assert row.loss_text == "".join(text for role, text in own if role == "assistant")
 
 
+def test_missing_ids_leave_large_ones_exact(spark):
+    rows = spark.createDataFrame([(2**53 + 1, 0, "user", "a"), (None, 0, "user", "b"), (None, 1, "assistant", "c")],
+                                 "conv_id long, turn long, role string, text string")
+    found = {row.conv_id: row.texts for row in chat.unpack_conversations(chat.pack_conversations(rows)).collect()}
+    assert found == {2**53 + 1: ["a"], None: ["b", "c"]}
+
+
 def test_shared_turns_are_written_once(spark):
     rows = spark.createDataFrame([(c, t, "user", "same" if t == 0 else f"own {c}") for c in range(5) for t in range(2)],
                                  "conv_id long, turn long, role string, text string")
