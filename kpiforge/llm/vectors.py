@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiforge.llm.expressions import let
 from kpiforge.session import stored
 
 #: Bands of similar length that vectors are sorted into; large bands have several slices.
@@ -109,7 +110,9 @@ def length_slices(rows: DataFrame, count: int) -> tuple[DataFrame, list[tuple[in
     bands = min(LENGTH_BANDS, -(-count // SLICE_VECTORS)) or 1
     at = F.array(*[F.lit(1 - n / bands) for n in range(1, bands)]).cast("array<double>")
     edges = (rows.agg(F.percentile_approx("length", at)).first()[0] or []) if bands > 1 else []
-    banded = rows.withColumn("band", F.size(F.filter(F.array(*map(F.lit, edges)).cast("array<double>"), lambda edge: F.col("length") < edge)))
+    # A length takes a pass over its vector: it is computed once for all edges.
+    edges = F.array(*map(F.lit, edges)).cast("array<double>")
+    banded = rows.withColumn("band", let(F.col("length"), lambda length: F.size(F.filter(edges, lambda edge: length < edge))))
     known = {row.band: row for row in banded.groupBy("band").agg(F.count("*").alias("n"), F.max("length").alias("longest")).collect()}
     found, first = [], 0
     for band in range(bands):
@@ -117,9 +120,8 @@ def length_slices(rows: DataFrame, count: int) -> tuple[DataFrame, list[tuple[in
         parts = -(-known[band].n // SLICE_VECTORS) if band in known else 0
         found.append((first, first + parts - 1, known[band].longest if parts else -1.0))
         first += parts
-    starts, ends = (F.array(*[F.lit(band[side]) for band in found]) for side in range(2))
-    start, end = F.get(starts, F.col("band")), F.get(ends, F.col("band"))
-    return banded.withColumn("slice", (start + F.pmod(F.xxhash64("id"), end - start + 1)).cast("int")), found
+    parts = F.array(*[F.struct(F.lit(start).alias("start"), F.lit(end - start + 1).alias("n")) for start, end, _ in found])
+    return banded.withColumn("slice", let(F.get(parts, F.col("band")), lambda part: (part["start"] + F.pmod(F.xxhash64("id"), part["n"])).cast("int"))), found
 
 
 def visits(queries: DataFrame, bands: list[tuple[int, int, float]]) -> DataFrame:
