@@ -88,6 +88,23 @@ def test_repeated_passages_leave_whole(spark):
     assert all(row.removed_chunks == 1 for row in rows[n:])
 
 
+def test_lines_leave_exactly_where_an_earlier_document_has_their_passage(spark):
+    rng = np.random.default_rng(5)
+    texts = [["a", "b"], ["b", "c"], ["c", "d"], ["a", "b", "c", "d"], ["a", "c", "b", "d"]]
+    # Each text has a line at most once; lines come from a small alphabet, so that many neighbours repeat.
+    texts += [[f"l{x}" for x in rng.permutation(12)[:rng.integers(1, 9)]] for _ in range(60)]
+    expected, seen = [], set()
+    for own in texts:
+        pairs = list(itertools.pairwise(own))
+        gone = {at + side for at, pair in enumerate(pairs) if pair in seen for side in range(2)}
+        expected.append([line for at, line in enumerate(own) if at not in gone])
+        seen |= set(pairs)
+    docs = documents(spark, ["\n".join(own) for own in texts]).withColumns({name: F.lit(1) for name in ("_id", "_own", "_removed", "key", "own", "removed")})
+    left = lines.remove_repeated_chunks(docs).orderBy("doc_id").collect()
+    assert [row.text.split() for row in left] == expected
+    assert {row._removed for row in left} == {1}
+
+
 def test_repeated_passages_of_odd_rows(spark):
     # One key with different texts, missing keys, runs of equal lines, and blank lines that many texts have.
     rows = [(1, "a\nb\nc"), (1, "x\ny\na\nb"), (None, "k\nl"), (2, "k\nl\nm"), (3, "r\nr\nr"), (4, "p\n\n\nq"), (5, "s\n\n\nt"), (6, "\n\nq")]
