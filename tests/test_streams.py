@@ -112,3 +112,14 @@ def test_csv_exports_are_read_as_delivered(spark, tmp_path):
         ("B-1", "10.50", "Furniture", 'Desk "L"'), ("B-2", "7.00", "To\nYs", "Kite")]
     rejected = spark.read.parquet(str(out / "rejected")).select("order_id", "sub_category", "reason")
     assert sorted(map(tuple, rejected.collect())) == [("B-2", "", "missing_value"), ("B-2", "Kite", "missing_value"), ("B-2", "Kite", "not_numeric"), ("B-9", "Kite", "orphan")]
+
+
+def test_stream_state_leaves_the_memory_and_the_session_keeps_its_settings(spark, tmp_path):
+    # One made-up line; the checkpoint names the state store that the query uses.
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    spark.createDataFrame([("B-1", "10", "1", "1", "Clothing", "Saree", "UPI", None)], rs.RAW_LINE_SCHEMA).write.parquet(landing)
+    orders = spark.createDataFrame([("B-1",)], "order_id string")
+    before = spark.conf.get(rs.STATE_STORE_CONF, None)
+    rs.run_to_end(rs.ingest_lines(rs.raw_line_stream(spark, landing), orders, out, checkpoint))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.get(rs.STATE_STORE_CONF, None) == before
