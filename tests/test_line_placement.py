@@ -37,3 +37,12 @@ def test_upsert_places_lines_once_and_as_raw_texts(spark, raw, tmp_path, monkeyp
     assert "line_fingerprint" not in placed["placed-lines"]
     ids = lambda name: sorted(r.order_id for r in spark.read.parquet(warehouse.path(name)).collect())
     assert ids("lines") == ["B-1", "B-1"] and ids("held_lines") == ["B-2", "B-2"]
+
+
+def test_published_customer_view_reads_stored_totals(spark, raw, tmp_path):
+    headers, lines = raw
+    orders = rc.clean_orders(headers, DAY)
+    RR.publish_retail_views(Warehouse(spark, str(tmp_path), "placement"), orders, rc.clean_details(lines, orders, DAY))
+    view = spark.table("customer_segments")
+    assert [(r.customer_name, r.order_count, float(r.total_spend)) for r in view.collect()] == [("Asha Rao", 1, 21.0)]
+    assert view.inputFiles() and all("customer_totals" in file for file in view.inputFiles())
