@@ -46,3 +46,10 @@ def test_published_customer_view_reads_stored_totals(spark, raw, tmp_path):
     view = spark.table("customer_segments")
     assert [(r.customer_name, r.order_count, float(r.total_spend)) for r in view.collect()] == [("Asha Rao", 1, 21.0)]
     assert view.inputFiles() and all("customer_totals" in file for file in view.inputFiles())
+
+
+def test_orphans_are_found_by_their_ids_alone(raw):
+    headers, lines = raw
+    orphans = rc.orphan_lines(lines, rc.clean_orders(headers, DAY))
+    assert [r.order_id for r in orphans.collect()] == ["B-2", "B-2"]
+    assert any("ids-without-order" in file for file in orphans.inputFiles())
