@@ -53,3 +53,11 @@ def test_orphans_are_found_by_their_ids_alone(raw):
     orphans = rc.orphan_lines(lines, rc.clean_orders(headers, DAY))
     assert [r.order_id for r in orphans.collect()] == ["B-2", "B-2"]
     assert any("ids-without-order" in file for file in orphans.inputFiles())
+
+
+def test_outcomes_join_only_ids_without_an_order(raw):
+    headers, lines = raw
+    outcomes = rc.line_outcomes(lines, rc.clean_orders(headers, DAY))
+    found = sorted((r.order_id or "", r.reason or "", r.n) for r in outcomes.collect())
+    assert found == [("", "missing_value", 1), (" b-1 ", "", 1), ("B-1", "", 1), ("B-2", "exact_copy", 1), ("B-2", "orphan", 1), ("b-2", "orphan", 1)]
+    assert any("ids-without-order" in file for file in outcomes.inputFiles())
