@@ -123,3 +123,5 @@ def test_stream_state_leaves_the_memory_and_the_session_keeps_its_settings(spark
     rs.run_to_end(rs.ingest_lines(rs.raw_line_stream(spark, landing), orders, out, checkpoint))
     assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
     assert spark.conf.get(rs.STATE_STORE_CONF, None) == before
+    # The state of a micro-batch is saved as what it adds, not as a whole copy.
+    assert list((tmp_path / "checkpoint" / "state").rglob("1.changelog"))
