@@ -6,6 +6,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from kpiforge import session
 from kpiforge.operators import retail_cleaning as rc
 from kpiforge.plans import retail_refresh as RR
@@ -61,3 +63,41 @@ def test_outcomes_join_only_ids_without_an_order(raw):
     found = sorted((r.order_id or "", r.reason or "", r.n) for r in outcomes.collect())
     assert found == [("", "missing_value", 1), (" b-1 ", "", 1), ("B-1", "", 1), ("B-2", "exact_copy", 1), ("B-2", "orphan", 1), ("b-2", "orphan", 1)]
     assert any("ids-without-order" in file for file in outcomes.inputFiles())
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Tables as large as those that are never sent to all tasks."""
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    before = [spark.conf.get(name) for name in names]
+    for name, value in zip(names, ("-1", "false")):
+        spark.conf.set(name, value)
+    yield
+    for name, value in zip(names, before):
+        spark.conf.set(name, value)
+
+
+def shuffles_of_whole_lines(df):
+    """How often the plan shuffles rows that hold all texts of a line."""
+    plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffles = [node for node in plan.split("\n\n") if "Exchange" in node.split("\n")[0] and "Broadcast" not in node.split("\n")[0]]
+    return sum("sub_category" in node and "amount" in node for node in shuffles)
+
+
+def test_lines_meet_their_copies_and_their_order_in_one_shuffle(raw, no_broadcasts):
+    headers, lines = raw
+    orders = rc.clean_orders(headers, DAY)
+    assert shuffles_of_whole_lines(rc.clean_details(lines, orders, DAY)) == 1
+
+
+def test_a_bulk_order_is_dealt_to_several_tasks(spark, raw, monkeypatch):
+    monkeypatch.setattr(rc, "BULK_LINES", 10)
+    headers, few = raw
+    many = spark.createDataFrame([("B-1", str(n % 60 + 1), *REST[1:], DAY) for n in range(120)], few.schema)
+    lines, orders = few.union(many), rc.clean_orders(headers, DAY)
+    found = rc.valid_order_lines(lines, orders)
+    expected = rc.valid_lines(lines).join(orders.drop("etl_loaded_at"), "order_id")
+    assert sorted(found.select(expected.columns).collect()) == sorted(expected.collect()) and found.count() == 62
+    dealt = rc.dealt_by_order(lines, rc.bulk_orders(lines)).where("_order_key = 'B-1'")
+    assert dealt.select("_part").distinct().count() > 5
+    assert dealt.groupBy(*rc.ORDER_LINE_TEXT).agg(F.count_distinct("_part").alias("parts")).where("parts > 1").isEmpty()
