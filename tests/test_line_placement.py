@@ -90,6 +90,12 @@ def test_lines_meet_their_copies_and_their_order_in_one_shuffle(raw, no_broadcas
     assert shuffles_of_whole_lines(rc.clean_details(lines, orders, DAY)) == 1
 
 
+def test_outcomes_compare_copies_in_one_shuffle(raw, no_broadcasts):
+    _, lines = raw
+    # No order at all, so that only the search for copies and the look-up of ids are left.
+    assert shuffles_of_whole_lines(rc.line_outcomes(lines, lines.select("order_id").limit(0))) == 2
+
+
 def test_a_bulk_order_is_dealt_to_several_tasks(spark, raw, monkeypatch):
     monkeypatch.setattr(rc, "BULK_LINES", 10)
     headers, few = raw
