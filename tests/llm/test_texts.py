@@ -113,6 +113,23 @@ def test_repeated_passages_of_odd_rows(spark):
         {*rows[:1], (1, "x\ny\n"), rows[2], (2, "m"), *rows[4:]}, {(1, "c"), *rows[1:3], (2, "m"), *rows[4:]})
 
 
+def test_chunks_follow_the_content(spark):
+    passage = [" ".join(words(at, 4)) for at in range(500, 540)]
+    texts = ["\n".join(own) for own in (passage, ["a", "b", "c", *passage, "d"], ["e", *passage, "f", "g"])]
+    found = [row.own for row in documents(spark, texts).orderBy("doc_id").select(lines.content_chunks(lines.compared_lines(F.col("text"))).alias("own")).collect()]
+    for own, text in zip(found, texts, strict=True):
+        assert all(chunk.piece == "\n".join(text.split("\n")[chunk.at:chunk.at + chunk.size]) and chunk.size > 1 for chunk in own)
+    cuts = [{chunk.piece for chunk in own} for own in found]
+    # Only chunks at the edges of the passage can differ.
+    assert len(cuts[0]) > 8 and all(len(cuts[0] - own) <= 2 for own in cuts[1:])
+
+
+def test_only_equal_bytes_leave(spark, monkeypatch):
+    texts = ["a\nb\nc\nd", "e\nf\ng\nh", "x\na\nb\nc\nd"]
+    monkeypatch.setattr(lines, "fingerprint", lambda piece: F.lit(1))
+    assert [row.text for row in lines.remove_repeated_chunks(documents(spark, texts)).orderBy("doc_id").collect()] == [*texts[:2], "x\n"]
+
+
 def test_chunks_join_to_the_text(spark):
     docs = documents(spark, [*ODD[1:], "a\n\n\nb\r\nc\n"])
     assert docs.where(F.array_join(lines.chunks(F.col("text")), "") != F.col("text")).count() == 0
