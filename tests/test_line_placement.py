@@ -107,3 +107,14 @@ def test_a_bulk_order_is_dealt_to_several_tasks(spark, raw, monkeypatch):
     dealt = rc.dealt_by_order(lines, rc.bulk_orders(lines)).where("_order_key = 'B-1'")
     assert dealt.select("_part").distinct().count() > 5
     assert dealt.groupBy(*rc.ORDER_LINE_TEXT).agg(F.count_distinct("_part").alias("parts")).where("parts > 1").isEmpty()
+
+
+def test_more_lines_go_to_more_tasks(spark, raw, monkeypatch):
+    monkeypatch.setattr(rc, "TASK_LINES", 10, raising=False)
+    headers, few = raw
+    lines = spark.createDataFrame([(f"B-{n}", *REST, DAY) for n in range(120)], few.schema)
+    orders = rc.clean_orders(headers, DAY)
+    assert rc.dealt_by_order(lines, rc.bulk_orders(lines)).rdd.getNumPartitions() == 12
+    outcomes = rc.line_outcomes(lines, orders)
+    assert outcomes.rdd.getNumPartitions() == 12 and outcomes.where("outcome = 'loaded'").count() == 1
+    assert sorted(row.number for row in rc.dense_ids(lines, ["order_id"], "number").collect()) == list(range(1, 121))
