@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kpiforge import session
 from kpiforge.operators import retail_cleaning as rc
+from kpiforge.plans import retail as retail_jobs
 from kpiforge.plans import retail_refresh as RR
 from kpiforge.sources.warehouse import Warehouse
 
@@ -118,3 +119,18 @@ def test_more_lines_go_to_more_tasks(spark, raw, monkeypatch):
     outcomes = rc.line_outcomes(lines, orders)
     assert outcomes.rdd.getNumPartitions() == 12 and outcomes.where("outcome = 'loaded'").count() == 1
     assert sorted(row.number for row in rc.dense_ids(lines, ["order_id"], "number").collect()) == list(range(1, 121))
+
+
+@pytest.fixture
+def raw_dir(raw, tmp_path):
+    headers, lines = raw
+    headers.write.parquet(str(tmp_path / "raw_order_headers.parquet"))
+    lines.write.parquet(str(tmp_path / "raw_order_lines.parquet"))
+    return str(tmp_path)
+
+
+def test_validation_reads_lines_that_are_cleaned_once(spark, raw_dir):
+    checks = retail_jobs.retail_post_load_validation(spark, raw_dir)
+    assert any("cleaned-details" in file for file in checks.inputFiles())
+    found = {(row.check_name, row.item): row.value for row in checks.collect()}
+    assert found["orphan_lines", "cleaned_details"] == 0 and found["row_count", "cleaned_details"] == 2 and found["row_count", "stg_details"] == 6
