@@ -134,3 +134,9 @@ def test_validation_reads_lines_that_are_cleaned_once(spark, raw_dir):
     assert any("cleaned-details" in file for file in checks.inputFiles())
     found = {(row.check_name, row.item): row.value for row in checks.collect()}
     assert found["orphan_lines", "cleaned_details"] == 0 and found["row_count", "cleaned_details"] == 2 and found["row_count", "stg_details"] == 6
+
+
+def test_scenario_lines_meet_their_order_once(raw, no_broadcasts):
+    headers, lines = raw
+    details = rc.clean_details(lines, rc.clean_orders(headers, DAY), DAY, order_columns=("order_date",))
+    assert shuffles_of_whole_lines(details) == 1 and {row.order_date for row in details.collect()} == {DAY}
