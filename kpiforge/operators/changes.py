@@ -2,8 +2,8 @@
 
 Deletions and id renames are small change sets next to the line table. Both
 are applied with joins on the normalised order id: an anti join drops the
-deleted orders and a left join maps renamed ids. Spark broadcasts a change set
-it measures small and otherwise shuffles it; adaptive execution splits a hot
+deleted orders and a left join maps renamed ids. Change sets are stored, so that
+Spark knows their size: it broadcasts a small one and otherwise shuffles it; adaptive execution splits a hot
 order id on the line side either way.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.operators.quality import DataContractError
 from kpiforge.operators.retail_cleaning import order_key
+from kpiforge.session import stored
 
 
 def deletion_set(spark: SparkSession, deleted: DataFrame | Iterable[str] | None) -> DataFrame:
@@ -60,7 +61,8 @@ def cascade_changes(orders: DataFrame, details: DataFrame, deleted: DataFrame,
                     renames: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New (orders, lines) snapshots: deleted orders and their lines dropped,
     renamed ids replaced in both tables; deletion wins over a rename."""
-    live = _effective_renames(orders, deleted, renames)
+    deleted = stored(deleted, "deleted-orders")
+    live = stored(_effective_renames(orders, deleted, renames), "renamed-orders")
 
     def apply(df: DataFrame) -> DataFrame:
         kept = df.join(deleted, "order_id", "left_anti")

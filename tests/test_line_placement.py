@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kpiforge import session
-from kpiforge.operators import retail_cleaning as rc
+from kpiforge.operators import changes, retail_cleaning as rc
 from kpiforge.plans import retail as retail_jobs
 from kpiforge.plans import retail_refresh as RR
 from kpiforge.sources.warehouse import Warehouse
@@ -140,3 +140,12 @@ def test_scenario_lines_meet_their_order_once(raw, no_broadcasts):
     headers, lines = raw
     details = rc.clean_details(lines, rc.clean_orders(headers, DAY), DAY, order_columns=("order_date",))
     assert shuffles_of_whole_lines(details) == 1 and {row.order_date for row in details.collect()} == {DAY}
+
+
+def test_few_changes_do_not_move_lines(spark, raw_dir):
+    headers, lines = retail_jobs.raw_inputs(spark, raw_dir)
+    orders = rc.clean_orders(headers, DAY)
+    details = session.stored(rc.clean_details(lines, orders, DAY), "details")
+    for deleted, renamed, expected in (([], {}, ["B-1", "B-1"]), (["b-1"], {}, []), ([], {"b-1": "B-9"}, ["B-9", "B-9"])):
+        left = changes.cascade_changes(orders, details, changes.deletion_set(spark, deleted), changes.rename_map(spark, renamed))[1]
+        assert shuffles_of_whole_lines(left) == 0 and [row.order_id for row in left.collect()] == expected
