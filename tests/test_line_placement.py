@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kpiforge import session
 from kpiforge.operators import changes, retail_cleaning as rc
+from kpiforge.plans import planning
 from kpiforge.plans import retail as retail_jobs
 from kpiforge.plans import retail_refresh as RR
 from kpiforge.sources.warehouse import Warehouse
@@ -142,6 +143,15 @@ def test_scenario_lines_meet_their_order_once(raw, no_broadcasts):
     assert shuffles_of_whole_lines(details) == 1 and {row.order_date for row in details.collect()} == {DAY}
 
 
+def test_simulation_and_its_record_share_stored_lines(spark, raw_dir, tmp_path, monkeypatch):
+    policies = spark.createDataFrame([("base", 0.0, 1.0, 0.0, 0.1, 1.0)], "scenario string, demand_change double, inventory_cover double, price_change double, return_rate double, replenishment_multiplier double")
+    policies.write.parquet(str(tmp_path / "retail_policies.parquet"))
+    monkeypatch.setattr(planning, "write_runs", lambda warehouse, name, kpis, metrics, first, record: record)
+    record = planning.retail_scenario_simulation(spark, raw_dir, runs=1)
+    assert any("order-lines" in file for file in record.inputFiles())
+    assert [(row.source_rows, row.distinct_orders) for row in record.collect()] == [(2, 1)]
+
+
 def test_few_changes_do_not_move_lines(spark, raw_dir):
     headers, lines = retail_jobs.raw_inputs(spark, raw_dir)
     orders = rc.clean_orders(headers, DAY)
