@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -80,10 +81,10 @@ def no_broadcasts(spark):
 
 
 def shuffles_of_whole_lines(df):
-    """How often the plan shuffles rows that hold all texts of a line."""
+    """How often the plan shuffles rows that hold all texts of a line, packed or in columns."""
     plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     shuffles = [node for node in plan.split("\n\n") if "Exchange" in node.split("\n")[0] and "Broadcast" not in node.split("\n")[0]]
-    return sum("sub_category" in node and "amount" in node for node in shuffles)
+    return sum(rc.PACKED in node or "sub_category" in node and "amount" in node for node in shuffles)
 
 
 def test_lines_meet_their_copies_and_their_order_in_one_shuffle(raw, no_broadcasts):
@@ -98,6 +99,31 @@ def test_outcomes_compare_copies_in_one_shuffle(raw, no_broadcasts):
     assert shuffles_of_whole_lines(rc.line_outcomes(lines, lines.select("order_id").limit(0))) == 2
 
 
+def shuffled_columns(df):
+    """The columns of each shuffle in the plan."""
+    plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    nodes = [node for node in plan.split("\n\n") if "Exchange" in node.split("\n")[0]]
+    return [re.search(r"Input.*?: \[(.*)\]", node)[1].split(", ") for node in nodes]
+
+
+def test_lines_are_shuffled_packed(raw, no_broadcasts):
+    headers, lines = raw
+    orders = rc.clean_orders(headers, DAY).select("order_id", "order_date")
+    for df in (rc.valid_order_lines(lines, orders), rc.line_outcomes(lines, orders)):
+        sent = [columns for columns in shuffled_columns(df) if any(rc.PACKED in c or "sub_category" in c for c in columns)]
+        assert sent and max(map(len, sent)) <= 6 and not any("sub_category" in c for columns in sent for c in columns)
+
+
+def test_packed_lines_keep_every_text(spark):
+    # Made up: texts that hold the signs which packing itself uses.
+    odd = ["", None, "\t", "\\", "\\t", "\\e", "\\n", "\\\t", "a\\\\tb", "é\n "]
+    rows = [tuple(odd[(at * step + step) % len(odd)] for step in range(7)) for at in range(len(odd))] + [(text, *["x"] * 5, text) for text in odd]
+    lines = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in rc.ORDER_LINE_TEXT))
+    packed = lines.select(rc.packed_line())
+    assert [tuple(row) for row in rc.unpacked_lines(packed).collect()] == rows
+    assert packed.distinct().count() == len(set(rows))
+
+
 def test_a_bulk_order_is_dealt_to_several_tasks(spark, raw, monkeypatch):
     monkeypatch.setattr(rc, "BULK_LINES", 10)
     headers, few = raw
@@ -122,6 +148,13 @@ def test_more_lines_go_to_more_tasks(spark, raw, monkeypatch):
     assert sorted(row.number for row in rc.dense_ids(lines, ["order_id"], "number").collect()) == list(range(1, 121))
 
 
+def test_stored_lines_are_numbered_where_they_are(raw, no_broadcasts):
+    headers, lines = raw
+    outcomes = session.stored(rc.line_outcomes(lines, rc.clean_orders(headers, DAY)), "outcomes")
+    details = rc.loaded_details(outcomes, DAY)
+    assert shuffled_columns(details) == [] and details.select("detail_id").distinct().count() == details.count() == 2
+
+
 @pytest.fixture
 def raw_dir(raw, tmp_path):
     headers, lines = raw
