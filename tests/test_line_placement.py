@@ -192,3 +192,12 @@ def test_few_changes_do_not_move_lines(spark, raw_dir):
     for deleted, renamed, expected in (([], {}, ["B-1", "B-1"]), (["b-1"], {}, []), ([], {"b-1": "B-9"}, ["B-9", "B-9"])):
         left = changes.cascade_changes(orders, details, changes.deletion_set(spark, deleted), changes.rename_map(spark, renamed))[1]
         assert shuffles_of_whole_lines(left) == 0 and [row.order_id for row in left.collect()] == expected
+
+
+def test_load_log_judges_headers_once(spark, raw_dir, tmp_path, monkeypatch):
+    judged = []
+    first = rc.first_header_per_key
+    monkeypatch.setattr(rc, "first_header_per_key", lambda *args, **options: judged.append(1) or first(*args, **options))
+    log = retail_jobs.retail_load_log(spark, raw_dir, root=str(tmp_path / "out"))
+    found = {row.table_name: (row.delivered_rows, row.loaded_rows, row.repeated_rows, row.invalid_rows) for row in log.collect()}
+    assert found == {"raw_order_headers": (1, 1, 0, 0), "raw_order_lines": (6, 2, 1, 3)} and len(judged) == 1
