@@ -102,6 +102,19 @@ def test_held_out_months_are_forecast_from_earlier_ones(spark):
     assert errors(80)["Taxi"].bias == pytest.approx(20)
 
 
+def test_fleet_calibration_is_worked_out_once(spark):
+    # Two made-up years in which every December has twice the trips of other months.
+    rows = [("Taxi", dt.date(2022 + at // 12, at % 12 + 1, 1), 200 if at % 12 == 11 else 100) for at in range(24)]
+    panel = spark.createDataFrame(rows, "license_class string, month_year date, trips_per_day long")
+    for name in ("farebox_per_day", "unique_drivers", "vehicles_per_day", "avg_minutes_per_trip", "avg_hours_per_day_per_vehicle", "trips_per_day_shared"):
+        panel = panel.withColumn(name, F.lit(1))
+    steps = planning_jobs.fleet_calibration(panel)[:4]
+    for step, name in zip(steps, ("fleet-window", "fleet-trend", "fleet-season", "fleet-latest")):
+        assert step.inputFiles() and all(name in file for file in step.inputFiles())
+    index = {row.month: row.seasonal_index for row in steps[2].collect()}
+    assert len(index) == 12 and sum(index.values()) == pytest.approx(12) and max(index, key=index.get) == 12
+
+
 def test_quantiles_are_those_of_a_whole_sort(spark):
     rng = np.random.default_rng(4)
     groups = {"normal": rng.normal(0, 1e6, 3000), "ties": rng.integers(0, 3, 2000), "one": [7.5], "two": [1, 2], "hot": [*[5.0] * 4000, *rng.normal(5, 1, 500)]}
